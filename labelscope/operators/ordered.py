@@ -50,3 +50,39 @@ def prefix_sums(df: DataFrame, keys: list[str], order: str, sums: list[str],
     for c in sums:
         out = out.withColumn(f"{prefix}{c}", F.col(f"_off_{c}") + F.col(f"_in_{c}"))
     return out.drop("_bucket", *[f"_in_{c}" for c in sums], *[f"_off_{c}" for c in sums])
+
+
+def next_in_order(df: DataFrame, keys: list[str], order: str, cols: list[str],
+                  descending: bool = False, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Add ``next_<c>``: the value of ``c`` on the following row of the group in order.
+
+    ``df`` must hold one row per (keys, order).  Rows are cut into range
+    buckets as in :func:`prefix_sums`; ``lead`` runs inside a bucket and the
+    last row of a bucket takes the first row of the next non-empty bucket from
+    a small per-bucket table.  The last row of a group gets NULL.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(F.col(order), probs, 10_000).alias("_bounds"))
+    value = F.col(order)
+    if descending:
+        bucket = F.size(F.filter(F.col("_bounds"), lambda b: b > value))
+    else:
+        bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < value))
+    tagged = df.join(bounds, keys, "inner").withColumn("_bucket", bucket).drop("_bounds")
+    sort = F.col(order).desc() if descending else F.col(order).asc()
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(sort)
+    for c in cols:
+        tagged = tagged.withColumn(f"next_{c}", F.lead(c).over(inner))
+    tagged = tagged.withColumn("_last", F.lead(F.lit(1)).over(inner).isNull())
+
+    # The first row of every bucket, then, per bucket, the first row of the next bucket.
+    pick = F.max_by if descending else F.min_by
+    firsts = tagged.groupBy(*keys, "_bucket").agg(
+        *[pick(F.col(c), F.col(order)).alias(f"_first_{c}") for c in cols])
+    following = Window.partitionBy(*keys).orderBy("_bucket")
+    firsts = firsts.select(*keys, "_bucket", *[F.lead(f"_first_{c}").over(following).alias(f"_after_{c}")
+                                               for c in cols])
+    out = tagged.join(firsts, keys + ["_bucket"], "inner")
+    for c in cols:
+        out = out.withColumn(f"next_{c}", F.when(F.col("_last"), F.col(f"_after_{c}")).otherwise(F.col(f"next_{c}")))
+    return out.drop("_bucket", "_last", *[f"_after_{c}" for c in cols])
