@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelscope.operators import profile
+from labelscope.operators import correlation, profile
 from labelscope.operators.hypothesis import crosstab as crosstab_counts
 from labelscope.plans import exams
 
@@ -115,3 +115,68 @@ ORDER BY feature{', ' + by if by else ''}, bin
 
 HISTOGRAM_SQL = _histogram_sql("")
 CLASS_HISTOGRAM_SQL = _histogram_sql("disease")
+
+_MATRIX = ("disease",) + exams.EXAM_FEATURES
+
+
+def _matrix_sql(source: str) -> str:
+    """Long correlation matrix in DuckDB SQL over a CTE ``src`` of the matrix columns."""
+    cols = _MATRIX
+    parts = []
+    for a in cols:
+        for b in cols:
+            if a == b:
+                v = f"CASE WHEN stddev_samp({a}) > 0 THEN 1.0 END"
+            else:
+                v = (f"CASE WHEN stddev_samp({a}) > 0 AND stddev_samp({b}) > 0 THEN "
+                     f"greatest(-1.0, least(1.0, covar_samp({a}, {b}) / (stddev_samp({a}) * stddev_samp({b})))) END")
+            parts.append(f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, {v} AS corr FROM src")
+    return f"WITH prepared AS ({_P}), src AS ({source}) " + " UNION ALL ".join(parts)
+
+
+PEARSON_MATRIX_SQL = _matrix_sql("SELECT * FROM prepared")
+
+SPEARMAN_MATRIX_SQL = _matrix_sql(
+    "SELECT " + ", ".join(f"CAST(rank() OVER (ORDER BY {c}) AS DOUBLE) + "
+                         f"(count(*) OVER (PARTITION BY {c}) - 1) / 2.0 AS {c}" for c in _MATRIX)
+    + " FROM prepared")
+
+
+# ---------------------------------------------------------------------------
+# Correlation matrices of the prepared and encoded exams.
+
+def _matrix_columns(roles) -> list:
+    return [exams.LABEL, *roles.features]
+
+
+def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of prepared columns, label included."""
+    roles, prepared = _inputs(spark, data_dir)
+    return correlation.pearson_matrix(prepared, _matrix_columns(roles))
+
+
+def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman correlation (Pearson of mid-ranks) of every pair of prepared columns."""
+    roles, prepared = _inputs(spark, data_dir)
+    return correlation.spearman_matrix(prepared, _matrix_columns(roles))
+
+
+def kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Kendall tau-b of every pair of prepared columns."""
+    roles, prepared = _inputs(spark, data_dir)
+    return correlation.kendall_matrix(prepared, _matrix_columns(roles))
+
+
+def kendall_matrix_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kendall tau-b from bucket counts, for tables too large for exact pair counting."""
+    roles, prepared = _inputs(spark, data_dir)
+    return correlation.kendall_matrix_approx(prepared, _matrix_columns(roles))
+
+
+def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked Kendall matrix of the encoded exams: the data behind the study's heatmap."""
+    roles = exams.exam_roles(spark, data_dir)
+    encoded, enc = exams.encode_exams(exams.prepared_exams(spark, data_dir), roles)
+    columns = [c for c in encoded.columns if c != exams.KEY]
+    tau = correlation.kendall_matrix(encoded, columns)
+    return correlation.mask_correlations(tau, columns, enc.source_of())
