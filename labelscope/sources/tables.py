@@ -72,3 +72,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
+
+
+def stream_source(data_dir: str, name: str) -> str:
+    """A path pattern a file stream can watch: table ``name`` as one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet*"
