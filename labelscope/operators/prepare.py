@@ -24,9 +24,9 @@ def _text_is_valid(c: Column, marker: str) -> Column:
 
 
 def text_columns(df: DataFrame, roles: FeatureRoles) -> list[str]:
-    """Clinical columns stored as raw text, which must be parsed into numbers."""
+    """Clinical columns stored as raw text with a missing marker: numbers to be parsed."""
     types = dict(df.dtypes)
-    return [c for c in roles.clinical if types.get(c) == "string"]
+    return [c for c in roles.clinical if types.get(c) == "string" and c in roles.markers]
 
 
 def quarantine(raw: DataFrame, columns: list[str], markers: dict, key: str,
@@ -53,7 +53,12 @@ def valid_records(raw: DataFrame, columns: list[str], markers: dict) -> DataFram
 
 
 def mark_missing(df: DataFrame, roles: FeatureRoles, columns: list[str]) -> DataFrame:
-    """Markers, blank text, NULL and NaN all become NULL; every clinical column becomes a double."""
+    """Markers, blank text, NULL and NaN all become NULL.
+
+    Text columns with a missing marker become doubles; floating columns turn
+    NaN into NULL; other columns (integer or text categories) keep their type.
+    """
+    types = dict(df.dtypes)
     out = []
     for c in df.columns:
         if c in columns:
@@ -61,13 +66,21 @@ def mark_missing(df: DataFrame, roles: FeatureRoles, columns: list[str]) -> Data
             marker = roles.markers.get(c, "?")
             parsed = F.when((t == F.lit(marker)) | (t == F.lit("")), F.lit(None).cast("double")).otherwise(t.try_cast("double"))
             out.append(nan_to_null(parsed).alias(c))
-        elif c in roles.clinical:
+        elif c in roles.clinical and types[c] in ("double", "float"):
             out.append(nan_to_null(F.col(c).cast("double")).alias(c))
         else:
             out.append(F.col(c))
     return df.select(*out)
 
 
+NUMERIC_TYPES = ("double", "float", "int", "bigint", "smallint", "tinyint")
+
+
+def numeric_columns(df: DataFrame, columns) -> list[str]:
+    types = dict(df.dtypes)
+    return [c for c in columns if types.get(c) in NUMERIC_TYPES]
+
+
 def distinct_records(df: DataFrame, roles: FeatureRoles, by: list[str] = ()) -> DataFrame:
     """One row per distinct combination of the clinical values (missing equals missing).
 
@@ -87,7 +100,8 @@ def column_modes(df: DataFrame, columns: list[str], by: list[str] = ()) -> DataF
     a column's shuffle carries its distinct values, not its rows.
     """
     by = list(by)
-    long = df.unpivot(by, list(columns), "feature", "value") if by else df.unpivot([], list(columns), "feature", "value")
+    src = df.select(*by, *[F.col(c).cast("double").alias(c) for c in columns])
+    long = src.unpivot(by, list(columns), "feature", "value")
     counts = long.groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
     return (counts.groupBy(*by, "feature")
             .agg(F.max_by(F.col("value"), F.when(F.col("value").isNotNull(),
@@ -107,14 +121,15 @@ def impute_modes(df: DataFrame, modes: DataFrame, columns: list[str], by: list[s
     by = list(by)
     wide = modes.groupBy(*by).agg(*[F.max(F.when(F.col("feature") == c, F.col("mode"))).alias(f"_mode_{c}")
                                    for c in columns])
+    types = dict(df.dtypes)
     if not by:
         row = wide.first()
         fills = {c: (row[f"_mode_{c}"] if row is not None else None) for c in columns}
-        return df.select(*[F.coalesce(F.col(c), F.lit(fills[c]).cast("double")).alias(c) if c in columns else F.col(c)
+        return df.select(*[F.coalesce(F.col(c), F.lit(fills[c]).cast(types[c])).alias(c) if c in columns else F.col(c)
                            for c in df.columns])
     joined = df.join(wide, by, "left")
-    return joined.select(*[F.coalesce(F.col(c), F.col(f"_mode_{c}")).alias(c) if c in columns else F.col(c)
-                           for c in df.columns])
+    return joined.select(*[F.coalesce(F.col(c), F.col(f"_mode_{c}").cast(types[c])).alias(c) if c in columns
+                           else F.col(c) for c in df.columns])
 
 
 def binarize_label(df: DataFrame, roles: FeatureRoles, by: list[str] = (), keep_outcome: bool = False) -> DataFrame:
@@ -143,8 +158,10 @@ class Preparation:
         valid = valid_records(raw, self.text_columns, roles.markers)
         marked = mark_missing(valid.select(*self.by, roles.key, *roles.clinical), roles, self.text_columns)
         self.deduplicated = distinct_records(marked, roles, self.by)
-        self.modes = column_modes(self.deduplicated, list(roles.clinical), self.by)
-        self.imputed = impute_modes(self.deduplicated, self.modes, list(roles.clinical), self.by)
+        # Numeric columns are filled with their mode; text categories keep their values.
+        filled = numeric_columns(self.deduplicated, roles.clinical)
+        self.modes = column_modes(self.deduplicated, filled, self.by)
+        self.imputed = impute_modes(self.deduplicated, self.modes, filled, self.by)
         self.prepared = binarize_label(self.imputed, roles, self.by)
 
 
