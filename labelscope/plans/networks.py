@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscope.operators.network import DescentJob, Stack, View, score_rows
+from labelscope.operators.network import DescentJob, Stack, View, right_size, score_rows
 from labelscope.plans import exams
 from labelscope.sources.tables import read_table
 
@@ -111,7 +111,7 @@ def load_models(spark: SparkSession, data_dir: str, only_logistic: bool = False)
 def _setup(spark, data_dir, only_logistic=False):
     models = load_models(spark, data_dir, only_logistic)
     prepared = exams.prepared_exams(spark, data_dir)
-    design = models.design(prepared, exams.KEY, exams.LABEL)
+    design = right_size(models.design(prepared, exams.KEY, exams.LABEL))
     return models, design
 
 
