@@ -36,7 +36,7 @@ def hash_positions(df: DataFrame, key: str, seed: int, by: list[str] = (),
     # The offsets table has at most (groups x 2^bucket_bits) rows.
     return (h.join(F.broadcast(offsets), by + ["_b"], "inner")
             .withColumn("_pos", F.col("_off") + F.row_number().over(inner) - 1)
-            .drop("_h", "_b", "_off"))
+            .select(*df.columns, "_pos"))
 
 
 def holdout_split(df: DataFrame, key: str, label: str, seed: int, test_fraction: float = 0.2,

@@ -224,3 +224,67 @@ filled AS (SELECT coalesce(num, {_mode_sql('num')}) AS num FROM dedup)
 SELECT num, CAST(CASE WHEN num = 0 THEN 0 ELSE 1 END AS INTEGER) AS disease, CAST(count(*) AS BIGINT) AS n
 FROM filled GROUP BY num
 """
+
+# Levels of the categorical exam features in this data, ascending, as the
+# design table encodes them.
+EXAM_LEVELS = {"sex": (0, 1), "cp": (1, 2, 3, 4), "fbs": (0, 1), "restecg": (0, 1, 2), "exang": (0, 1),
+               "slope": (1, 2, 3), "thal": (3, 6, 7)}
+EXAM_QUANTITATIVE = ("age", "trestbps", "chol", "thalach", "oldpeak", "ca")
+
+
+def _encoded_sql(drop_first: bool) -> str:
+    ind = [f"CAST(CASE WHEN {f} = {lv} THEN 1 ELSE 0 END AS INTEGER) AS {f}_{lv}"
+           for f, levels in EXAM_LEVELS.items() for lv in (levels[1:] if drop_first else levels)]
+    return (f"WITH prepared AS ({PREPARED_EXAMS_SQL}) SELECT exam_id, disease, {', '.join(EXAM_QUANTITATIVE)}, "
+            f"{', '.join(ind)} FROM prepared")
+
+
+ENCODED_EXAMS_SQL = _encoded_sql(False)
+ENCODED_EXAMS_DROP_FIRST_SQL = _encoded_sql(True)
+_DESIGN = list(EXAM_QUANTITATIVE) + [f"{f}_{lv}" for f, levels in EXAM_LEVELS.items() for lv in levels]
+
+SCALER_STATS_SQL = f"WITH enc AS ({ENCODED_EXAMS_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CAST(count({c}) AS BIGINT) AS n, avg({c}) AS mean, stddev_samp({c}) AS std FROM enc"
+    for c in _DESIGN)
+
+STANDARDIZED_EXAMS_SQL = (
+    f"WITH enc AS ({ENCODED_EXAMS_SQL}), st AS (SELECT "
+    + ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in _DESIGN)
+    + " FROM enc) SELECT exam_id, disease, "
+    + ", ".join(f"(CAST({c} AS DOUBLE) - m_{c}) / (s_{c} + 1e-9) AS {c}" for c in _DESIGN)
+    + " FROM enc, st")
+
+_HASH = "CAST(('0x' || substr(md5('10:' || CAST(exam_id AS VARCHAR)), 1, 15)) AS BIGINT)"
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH prepared AS ({PREPARED_EXAMS_SQL}),
+pos AS (SELECT exam_id, disease, row_number() OVER (ORDER BY {_HASH}, exam_id) - 1 AS p,
+               count(*) OVER () AS n FROM prepared)
+SELECT exam_id, disease, CASE WHEN p < ceil(0.2 * n) THEN 'test' ELSE 'train' END AS dataset FROM pos"""
+
+HOLDOUT_SPLIT_STRATIFIED_SQL = f"""
+WITH prepared AS ({PREPARED_EXAMS_SQL}),
+sizes AS (SELECT disease, count(*) AS nc, floor(0.2 * count(*)) AS fl, 0.2 * count(*) - floor(0.2 * count(*)) AS fr
+          FROM prepared GROUP BY disease),
+total AS (SELECT ceil(0.2 * sum(nc)) - sum(fl) AS extra FROM sizes),
+quota AS (SELECT disease, fl + CASE WHEN fr > 1e-9 AND row_number() OVER (ORDER BY fr DESC, CAST(disease AS VARCHAR))
+                                        <= (SELECT extra FROM total) THEN 1 ELSE 0 END AS q FROM sizes),
+pos AS (SELECT exam_id, disease, row_number() OVER (PARTITION BY disease ORDER BY {_HASH}, exam_id) - 1 AS p
+        FROM prepared)
+SELECT exam_id, disease, CASE WHEN p < q THEN 'test' ELSE 'train' END AS dataset FROM pos JOIN quota USING (disease)"""
+
+STRATIFIED_KFOLD_SQL = f"""
+WITH prepared AS ({PREPARED_EXAMS_SQL})
+SELECT exam_id, disease,
+       CAST((row_number() OVER (PARTITION BY disease ORDER BY {_HASH}, exam_id) - 1) % 4 AS INTEGER) AS fold
+FROM prepared"""
+
+FOLD_STANDARDIZE_SQL = f"""
+WITH enc AS ({ENCODED_EXAMS_SQL}),
+folds AS (SELECT exam_id, CAST((row_number() OVER (PARTITION BY disease ORDER BY {_HASH}, exam_id) - 1) % 4 AS INTEGER) AS fold
+          FROM enc),
+long AS (UNPIVOT (SELECT enc.exam_id, fold, {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in _DESIGN)}
+                  FROM enc JOIN folds USING (exam_id)) ON {', '.join(_DESIGN)} INTO NAME feature VALUE x),
+train AS (SELECT k.k AS fold, feature, x FROM long, range(0, 4) k(k) WHERE long.fold <> k.k)
+SELECT CAST(fold AS INTEGER) AS fold, feature, CAST(count(x) AS BIGINT) AS n_train, avg(x) AS mean,
+       stddev_samp(x) AS std FROM train GROUP BY fold, feature"""
