@@ -1,6 +1,6 @@
 """From raw records to the clean labelled case table.
 
-The order of the steps matters and follows the study this library serves:
+The order of the steps matters:
 records are deduplicated on their clinical values while the raw outcome is
 still present, modes are taken over the deduplicated rows, the outcome is
 imputed before it is made binary.

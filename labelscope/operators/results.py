@@ -15,7 +15,7 @@ METRICS = ["roc_auc", "sens", "spec", "acc"]
 COUNTS = ["tn", "fp", "fn", "tp"]
 VALIDATION = "val/test"
 
-# Architecture labels of the study's heatmap, in its column order.
+# Architecture labels of the search heatmap, in its column order.
 HEATMAP_ARCHS = ("1", "1_1", "2_1", "4_1", "8_1", "16_1", "2_2_1", "2_4_1", "4_2_1", "4_4_1",
                  "8_4_1", "8_8_1", "16_8_1", "16_16_1")
 

@@ -1,4 +1,4 @@
-"""Profiles of the prepared exams: the tables behind the study's charts."""
+"""Profiles of the prepared exams: the tables behind the screening charts."""
 
 from __future__ import annotations
 
@@ -174,7 +174,7 @@ def kendall_matrix_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Masked Kendall matrix of the encoded exams: the data behind the study's heatmap."""
+    """Masked Kendall matrix of the encoded exams: the data behind the correlation heatmap."""
     roles = exams.exam_roles(spark, data_dir)
     encoded, enc = exams.encode_exams(exams.prepared_exams(spark, data_dir), roles)
     columns = [c for c in encoded.columns if c != exams.KEY]
