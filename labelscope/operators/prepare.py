@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from labelscope.functions.numeric import nan_to_null, number_text_pattern, strip_blanks
 from labelscope.roles import FeatureRoles, check_roles
+from labelscope.session import checkpoint_root
 
 
 def _text_is_valid(c: Column, marker: str) -> Column:
@@ -150,7 +151,7 @@ class Preparation:
     case table.
     """
 
-    def __init__(self, raw: DataFrame, roles: FeatureRoles, by: list[str] = ()):
+    def __init__(self, raw: DataFrame, roles: FeatureRoles, by: list[str] = (), checkpoint: bool = False):
         check_roles(raw, roles)
         self.roles = roles
         self.by = list(by)
@@ -158,6 +159,12 @@ class Preparation:
         valid = valid_records(raw, self.text_columns, roles.markers)
         marked = mark_missing(valid.select(*self.by, roles.key, *roles.clinical), roles, self.text_columns)
         self.deduplicated = distinct_records(marked, roles, self.by)
+        if checkpoint:
+            # Fitting the modes and applying them both read the deduplicated
+            # rows; a reliable checkpoint in the shared folder lets them read
+            # it once written instead of scanning and shuffling the raw table twice.
+            checkpoint_root(raw.sparkSession)
+            self.deduplicated = self.deduplicated.checkpoint(eager=True)
         # Numeric columns are filled with their mode; text categories keep their values.
         filled = numeric_columns(self.deduplicated, roles.clinical)
         self.modes = column_modes(self.deduplicated, filled, self.by)

@@ -20,6 +20,8 @@ from labelscope.roles import FeatureRoles, descriptions_frame, roles_from_catalo
 from labelscope.sources.tables import read_table
 
 KEY = "exam_id"
+# Write the deduplicated records once per preparation (see Preparation).
+CHECKPOINT_DEDUP = True
 LABEL = "disease"
 SITE = "site"
 
@@ -43,8 +45,8 @@ def exam_preparation(spark: SparkSession, data_dir: str, by_site: bool = False)
     raw = raw_exams(spark, data_dir)
     if by_site:
         raw = raw.withColumn("site_key", site_key())
-        return Preparation(raw, roles, by=["site_key"])
-    return Preparation(raw, roles)
+        return Preparation(raw, roles, by=["site_key"], checkpoint=CHECKPOINT_DEDUP)
+    return Preparation(raw, roles, checkpoint=CHECKPOINT_DEDUP)
 
 
 def prepared_exams(spark: SparkSession, data_dir: str) -> DataFrame:
