@@ -87,16 +87,28 @@ def mid_ranks(df: DataFrame, columns: list) -> DataFrame:
     return before.select("feature", "value", (F.col("before_t") + (F.col("t") + 1) / 2.0).alias("rank"))
 
 
+BROADCAST_RANKS = 1_000_000
+
+
 def spearman_matrix(df: DataFrame, columns: list) -> DataFrame:
-    """Pearson correlation of mid-rank columns."""
-    ranks = mid_ranks(df, columns)
-    ranked = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    for c in columns:
-        lookup = ranks.filter(F.col("feature") == c).select(F.col("value").alias(c), F.col("rank").alias(f"_r_{c}"))
-        # The lookup holds one row per distinct value; AQE broadcasts it when small.
-        ranked = ranked.join(lookup, c, "left")
-    ranked = ranked.select(*[F.col(f"_r_{c}").alias(c) for c in columns])
-    return pearson_matrix(ranked, columns)
+    """Pearson correlation of mid-rank columns.
+
+    The rank table holds one row per distinct value of each column.  It is
+    computed once and kept; when it is small (counted against
+    ``BROADCAST_RANKS``) every column looks its ranks up by a broadcast join,
+    otherwise by a shuffled join.
+    """
+    ranks = mid_ranks(df, columns).persist()
+    try:
+        small = ranks.count() <= BROADCAST_RANKS
+        ranked = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+        for c in columns:
+            lookup = ranks.filter(F.col("feature") == c).select(F.col("value").alias(c), F.col("rank").alias(f"_r_{c}"))
+            ranked = ranked.join(F.broadcast(lookup) if small else lookup, c, "left")
+        ranked = ranked.select(*[F.col(f"_r_{c}").alias(c) for c in columns])
+        return pearson_matrix(ranked, columns)
+    finally:
+        ranks.unpersist()
 
 
 # ---------------------------------------------------------------------------
@@ -138,12 +150,18 @@ def _s_groups(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "kind": [pdf["kind"].iloc[0]], "s": [total]})
 
 
-def column_buckets(df: DataFrame, columns: list, buckets: int = KENDALL_BUCKETS) -> dict:
-    """Row-quantile bucket bounds of every column: at most ``buckets - 1`` doubles each, one aggregate."""
+def column_buckets(df: DataFrame, columns: list, buckets: int = KENDALL_BUCKETS) -> tuple[dict, set]:
+    """Row-quantile bucket bounds of every column (at most ``buckets - 1`` doubles each) and
+    the columns with fewer than two distinct values, from one aggregate."""
     probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, 100_000).alias(f"q{i}")
-                   for i, c in enumerate(columns)]).first()
-    return {c: sorted(set(row[f"q{i}"] or [])) for i, c in enumerate(columns)}
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        aggs += [F.percentile_approx(v, probs, 100_000).alias(f"q{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+    bounds = {c: sorted(set(row[f"q{i}"] or [])) for i, c in enumerate(columns)}
+    constant = {c for i, c in enumerate(columns) if row[f"lo{i}"] is None or row[f"lo{i}"] == row[f"hi{i}"]}
+    return bounds, constant
 
 
 def joint_counts(df: DataFrame, columns: list, bounds: dict) -> DataFrame:
@@ -181,7 +199,7 @@ def _tie_terms(joint: DataFrame) -> DataFrame:
 
 def _kendall(df: DataFrame, columns: list, exact: bool, buckets: int) -> DataFrame:
     spark = df.sparkSession
-    bounds = column_buckets(df, columns, buckets)
+    bounds, constant = column_buckets(df, columns, buckets)
     joint = joint_counts(df, columns, bounds).persist()
     try:
         grid = (joint.groupBy("pair", "bx", "by").agg(F.sum("w").alias("w"))
@@ -208,10 +226,8 @@ def _kendall(df: DataFrame, columns: list, exact: bool, buckets: int) -> DataFra
         sign = F.when(F.col("kind") == "cell", F.lit(-1.0)).otherwise(F.lit(1.0))
         s_pair = terms.groupBy("pair").agg(F.sum(sign * F.col("s")).alias("s"))
         rows = s_pair.join(_tie_terms(joint), "pair").collect()  # one row per column pair
-        consts = (df.agg(*[F.countDistinct(F.col(c)).alias(c) for c in columns]).first())
     finally:
         joint.unpersist()
-    constant = {c for c in columns if (consts[c] or 0) < 2}
     pairs = _pairs(columns)
     values = {}
     for r in rows:
