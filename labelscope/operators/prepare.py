@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labelscope.functions.numeric import nan_to_null, number_text_pattern, strip_blanks
 from labelscope.roles import FeatureRoles, check_roles
-from labelscope.session import checkpoint_root
+from labelscope.session import checkpoint_configured, checkpoint_root
 
 
 def _text_is_valid(c: Column, marker: str) -> Column:
@@ -159,10 +159,11 @@ class Preparation:
         valid = valid_records(raw, self.text_columns, roles.markers)
         marked = mark_missing(valid.select(*self.by, roles.key, *roles.clinical), roles, self.text_columns)
         self.deduplicated = distinct_records(marked, roles, self.by)
-        if checkpoint:
+        if checkpoint and checkpoint_configured(raw.sparkSession):
             # Fitting the modes and applying them both read the deduplicated
             # rows; a reliable checkpoint in the shared folder lets them read
-            # it once written instead of scanning and shuffling the raw table twice.
+            # it once written instead of scanning and shuffling the raw table
+            # twice.  Without a shared folder the plan stays lazy.
             checkpoint_root(raw.sparkSession)
             self.deduplicated = self.deduplicated.checkpoint(eager=True)
         # Numeric columns are filled with their mode; text categories keep their values.

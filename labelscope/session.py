@@ -25,6 +25,12 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def checkpoint_configured(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None)
+                or spark.sparkContext._jsc.sc().conf().get("spark.checkpoint.dir", ""))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
