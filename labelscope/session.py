@@ -6,25 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the operators rely on: UTC timestamps and adaptive query execution,
-# which re-plans joins by their measured size, coalesces small shuffle
-# partitions and splits skewed ones.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
-
-
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the operators expect to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-    return spark
-
-
 def checkpoint_configured(spark: SparkSession) -> bool:
     """Whether the session names a shared checkpoint folder."""
     return bool(spark.conf.get("spark.checkpoint.dir", None)
