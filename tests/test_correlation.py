@@ -44,7 +44,7 @@ def _made_up(spark, n=600):
     return spark.createDataFrame(rows, ", ".join(f"{k} double" for k in cols)), cols
 
 
-@pytest.mark.parametrize("buckets", [4, 64])
+@pytest.mark.parametrize("buckets", [2, 4, 7, 64, 256])
 def test_exact_kendall(spark, buckets):
     df, cols = _made_up(spark)
     got = kendall_matrix(df, list(cols), buckets=buckets).collect()
