@@ -48,12 +48,14 @@ def roles_from_catalog(catalog: DataFrame, key: str = "exam_id", label: str = "d
     The catalog has one row per column (feature, position, role, description,
     missing_marker); role is 'quantitative', 'categorical' or 'outcome'.  The
     catalog is a fixed, small table (one row per column of the case table), so
-    it is collected; its size is checked first.
+    it is collected, with a bound on its size.
     """
-    n = catalog.count()
-    if n > 10_000:
-        raise ValueError(f"feature catalog has {n} rows; expected one row per column")
-    rows = catalog.select("feature", "position", "role", "description", "missing_marker").orderBy("position").collect()
+    limit = 10_000
+    rows = (catalog.select("feature", "position", "role", "description", "missing_marker")
+            .limit(limit + 1).collect())
+    if len(rows) > limit:
+        raise ValueError(f"feature catalog has more than {limit} rows; expected one row per column")
+    rows = sorted(rows, key=lambda r: r.position)
     outcomes = [r.feature for r in rows if r.role == "outcome"]
     if len(outcomes) != 1:
         raise ValueError(f"the catalog must name exactly one outcome column, found {outcomes}")
