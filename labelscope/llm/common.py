@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +29,33 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def meeting_cells(rows: DataFrame, key: str, identity: Column, limit: int) -> DataFrame:
+    """``rows`` with a column ``cell``, such that any two rows of a key meet in a cell of bounded size.
+
+    A key of up to ``limit`` rows is one cell.  A larger one is cut into blocks
+    by ``identity``, a hash that tells its rows apart, and there is a cell for
+    each pair of blocks; its rows are copied to all cells of their block.
+    """
+    crowded = (rows.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > limit)
+               .select(key, F.ceil(F.col("_n") / limit).cast("int").alias("_blocks")))
+    block = F.pmod(identity, F.col("_blocks")).cast("int")
+    cells = F.when(F.col("_blocks").isNull(), F.array(F.xxhash64(key))).otherwise(
+        F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
+                    lambda k: F.xxhash64(F.col(key), F.least(block, k), F.greatest(block, k))))
+    return rows.join(crowded, key, "left").withColumn("cell", F.explode(cells)).drop("_blocks")
+
+
+def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches sorted by ``cell``, cut anew so that no cell runs over a border."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        cells = rest["cell"].to_numpy()
+        if len(cells) and cells[0] != cells[-1]:
+            whole = int(np.searchsorted(cells, cells[-1]))
+            yield rest.iloc[:whole]
+            rest = rest.iloc[whole:]
+    if rest is not None and len(rest):
+        yield rest

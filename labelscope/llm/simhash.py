@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelscope.llm.common import saved
+from labelscope.llm.common import meeting_cells, saved, whole_cells
 from labelscope.llm.components import connected_components
 from labelscope.sources.tables import read_table
 
@@ -127,38 +127,16 @@ def close_links(prints: DataFrame, distance: int = DISTANCE, anchor_rows: int =
             yield pd.DataFrame({"anchor": keys, "print": values[rows]})
 
     placed = prints.select("print").mapInPandas(place, "anchor long, print long")
-    crowded = (placed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > anchor_rows)
-               .select("anchor", F.ceil(F.col("n") / anchor_rows).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
-    cells = F.when(F.col("blocks").isNull(), F.array(F.struct(F.lit(0).alias("i"), F.lit(0).alias("j")))).otherwise(
-        F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                    lambda k: F.struct(F.least(block, k).alias("i"), F.greatest(block, k).alias("j"))))
-    cell = (placed.join(crowded, "anchor", "left").select("anchor", "print", F.explode(cells).alias("c"))
-            .select(F.xxhash64("anchor", "c.i", "c.j").alias("cell"), "print"))
 
-    return (cell.repartition("cell").sortWithinPartitions("cell")
-            .mapInPandas(_comparer(distance), "a long, b long").distinct())
-
-
-def _comparer(distance: int):
-    """Compares the rows of each cell; cells may run over the borders of Arrow batches."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def linked(cells, values):
-            found = spanning_links(cells, values.view(np.uint64), distance)
+        for batch in whole_cells(batches):
+            values = batch["print"].to_numpy(np.int64)
+            found = spanning_links(batch["cell"].to_numpy(), values.view(np.uint64), distance)
             i, j = np.array(found, np.int64).reshape(-1, 2).T
-            return pd.DataFrame({"a": values[i], "b": values[j]})
+            yield pd.DataFrame({"a": values[i], "b": values[j]})
 
-        cells = values = np.empty(0, np.int64)
-        for batch in batches:
-            cells = np.concatenate([cells, batch["cell"].to_numpy(np.int64)])
-            values = np.concatenate([values, batch["print"].to_numpy(np.int64)])
-            if len(cells) and cells[0] != cells[-1]:
-                whole = np.searchsorted(cells, cells[-1])  # the last cell may go on in the next batch
-                yield linked(cells[:whole], values[:whole])
-                cells, values = cells[whole:], values[whole:]
-        if len(cells):
-            yield linked(cells, values)
-    return compare
+    cells = meeting_cells(placed, "anchor", F.xxhash64("print"), anchor_rows).select("cell", "print")
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, distance: int = DISTANCE) -> DataFrame:
