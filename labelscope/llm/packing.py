@@ -16,7 +16,7 @@ import zlib
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,9 +27,9 @@ from labelscope.sources.tables import read_table
 LENGTH = 2_048
 END_ID = 1
 RUN = 256  # tokens a source is owed before it is served, so that pieces don't get small
-PART_BYTES = 24 << 20
+PART_BYTES = 8 << 20
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 class TextEncoder:
@@ -94,7 +94,7 @@ def sequence_starts(tokens: int, length: int = LENGTH) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[:-1]
 
 
-def pack(ids: list[np.ndarray], queues: np.ndarray, shares: list[float], credits: list[float]) -> pd.DataFrame:
+def pack(ids: list[np.ndarray], queues: np.ndarray, shares: list[float], credits: list[float]) -> dict[str, np.ndarray]:
     """Pieces of documents in sequences; ``queues`` has the source number of each document, in order."""
     lengths = np.array([len(x) for x in ids], np.int64)
     starts = np.cumsum(lengths) - lengths
@@ -114,8 +114,8 @@ def pack(ids: list[np.ndarray], queues: np.ndarray, shares: list[float], credits
     doc = np.searchsorted(starts, at, side="right") - 1
     windows = sequence_starts(int(lengths.sum()))
     window = np.searchsorted(windows, cuts, side="right") - 1
-    return pd.DataFrame({"doc": doc, "start": at - starts[doc], "length": ends - cuts, "doc_tokens": lengths[doc],
-                         "sequence": window, "offset": cuts - windows[window]})
+    return {"doc": doc, "start": at - starts[doc], "length": ends - cuts, "doc_tokens": lengths[doc],
+            "sequence": window, "offset": cuts - windows[window]}
 
 
 def pack_documents(docs: DataFrame, rank_file: str, with_ids: bool = False) -> DataFrame:
@@ -138,26 +138,29 @@ def pack_documents(docs: DataFrame, rank_file: str, with_ids: bool = False) -> D
     owed = share * total * F.col("part") / parts - F.coalesce(F.sum("bytes").over(before), F.lit(0))
     shares = by_part.select("part", "source", "bytes", share.alias("share"), owed.alias("owed"))
 
-    def packed(docs: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
+    def packed(docs: pa.Table, shares: pa.Table) -> pa.Table:
         encode = encoder(rank_file).ids
-        queue = {None if pd.isna(s) else s: i for i, s in enumerate(shares["source"])}
-        queues = np.array([queue[None if pd.isna(s) else s] for s in docs["source"]])
+        queue = {source: i for i, source in enumerate(shares["source"].to_pylist())}
+        queues = np.array([queue[source] for source in docs["source"].to_pylist()])
         order = np.argsort(queues, kind="stable")
-        docs, queues = docs.iloc[order], queues[order]
-        ids = [np.append(encode(text), np.uint32(END_ID)).astype("<u4") for text in docs["text"]]
-        tokens_per_byte = sum(map(len, ids)) / shares["bytes"].sum()
-        pieces = pack(ids, queues, shares["share"].tolist(), (shares["owed"] * tokens_per_byte).tolist())
+        docs, queues = docs.take(order), queues[order]
+        ids = [np.append(encode(text.as_py()), np.uint32(END_ID)).astype("<u4") for text in docs["text"]]
+        tokens_per_byte = sum(map(len, ids)) / sum(shares["bytes"].to_pylist())
+        owed = [bytes_ * tokens_per_byte for bytes_ in shares["owed"].to_pylist()]
+        pieces = pack(ids, queues, shares["share"].to_pylist(), owed)
         own = [ids[d][s:s + n] for d, s, n in zip(pieces["doc"], pieces["start"], pieces["length"])]
-        out = pd.DataFrame({
-            "doc_id": docs["doc_id"].to_numpy()[pieces["doc"]], "start": pieces["start"], "length": pieces["length"],
-            "ids_crc32": [zlib.crc32(x) for x in own], "doc_tokens": pieces["doc_tokens"],
-            "sequence_id": (int(docs["part"].iloc[0]) << 32) + pieces["sequence"], "offset": pieces["offset"]})
-        out["doc_id"] = out["doc_id"].astype("Int64")
-        return out.assign(ids=[x.astype(np.int32) for x in own]) if with_ids else out
+        columns = {
+            "doc_id": docs["doc_id"].take(pa.array(pieces["doc"])), "start": pieces["start"], "length": pieces["length"],
+            "ids_crc32": np.array([zlib.crc32(x) for x in own], np.int64), "doc_tokens": pieces["doc_tokens"],
+            "sequence_id": (docs["part"][0].as_py() << 32) + pieces["sequence"], "offset": pieces["offset"]}
+        if with_ids:
+            ends = np.concatenate([[0], np.cumsum(pieces["length"])]).astype(np.int32)
+            columns["ids"] = pa.ListArray.from_arrays(ends, np.concatenate(own).view(np.int32))
+        return pa.table(columns)
 
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
               + ", ids array<int>" * with_ids)
-    return docs.groupBy("part").cogroup(shares.groupBy("part")).applyInPandas(packed, schema)
+    return docs.groupBy("part").cogroup(shares.groupBy("part")).applyInArrow(packed, schema)
 
 
 def vocabulary() -> str:
