@@ -98,23 +98,24 @@ def dictionaries(texts: list[str]) -> tuple[bytes, ...]:
                  for view in zip(*map(views, texts)))
 
 
-def learn_quality(labelled: DataFrame) -> QualityModel:
-    """A model from columns ``text`` and ``quality`` (1 good, 0 bad); rows with a null are left out.
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A model from ``text`` of ``docs`` and ``quality`` of ``labels`` (1 good, 0 bad), joined by ``doc_id``.
 
-    It is fitted on the labelled documents with the smallest text hashes, about
-    ``SAMPLE_DOCS`` a class: half fill the dictionaries, half fit the curve,
+    Rows with a null are left out.  The model is fitted on the labels with the
+    smallest hashes of their id, about ``SAMPLE_DOCS`` a class: half fill the dictionaries, half fit the curve,
     each class weighing as much as it has documents.  Without both classes
     the score only follows their shares.
     """
-    labelled = labelled.select("text", F.col("quality").cast("int").alias("quality")).dropna().where("text <> ''")
-    sizes = {r.quality: r["count"] for r in labelled.groupBy("quality").count().collect()}
+    labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna()
+    sizes = {r.quality: r["count"] for r in labels.groupBy("quality").count().collect()}
     good, bad = sizes.get(1, 0), sizes.get(0, 0)
     if not good or not bad:
         return QualityModel((), (), (0.0, 0.0 if good == bad else 5.0 if good else -5.0), float(good > bad) if good + bad else 0.5)
     share = F.when(F.col("quality") == 1, min(1.0, SAMPLE_DOCS / good)).otherwise(min(1.0, SAMPLE_DOCS / bad))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * float(1 << 30)
-    rows = sorted({tuple(row) for row in
-                   labelled.where(drawn).select(F.xxhash64("text"), "text", "quality").collect()})
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * float(1 << 30)
+    sample = F.broadcast(labels.where(drawn))  # a bounded number of ids
+    rows = sorted({tuple(row) for row in docs.where("text <> ''").join(sample, "doc_id")
+                   .select(F.xxhash64("text"), "text", "quality").collect()})
     fill = {q: dictionaries([t for _, t, own in rows if own == q][::2]) for q in (0, 1)}
     rest = {q: [t for _, t, own in rows if own == q][1::2] for q in (0, 1)}
     if not fill[0] or not fill[1]:
@@ -137,7 +138,7 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         curve = 1 / (1 + np.exp(-np.clip(value, -700, 700)))
         return pd.Series(np.where([bool(t) for t in texts], curve, model.base))
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn("score", score.asNondeterministic()("text"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +146,6 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = (read_table(spark, data_dir, "documents").select("doc_id", "text")
             .withColumn("held_out", held_out(F.col("doc_id"), 5, 0)))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = learn_quality(docs.where("not held_out").join(labels, "doc_id"))
+    model = learn_quality(docs, labels.where(~held_out(F.col("doc_id"), 5, 0)))
     return with_quality(docs, model).select("doc_id", "held_out", "score",
                                             (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
