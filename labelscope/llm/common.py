@@ -13,6 +13,7 @@ from labelscope.session import checkpoint_root
 
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
+CELL_BATCH_ROWS = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -48,14 +49,15 @@ def meeting_cells(rows: DataFrame, key: str, identity: Column, limit: int) -> Da
 
 
 def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Batches sorted by ``cell``, cut anew so that no cell runs over a border."""
-    rest = None
+    """Batches sorted by ``cell``, cut anew so that no cell runs over a border and few are small."""
+    held: list[pd.DataFrame] = []
     for batch in batches:
-        rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        cells = rest["cell"].to_numpy()
-        if len(cells) and cells[0] != cells[-1]:
-            whole = int(np.searchsorted(cells, cells[-1]))
-            yield rest.iloc[:whole]
-            rest = rest.iloc[whole:]
-    if rest is not None and len(rest):
-        yield rest
+        if len(batch):
+            held.append(batch)
+        if sum(map(len, held)) >= CELL_BATCH_ROWS and held[0]["cell"].iloc[0] != held[-1]["cell"].iloc[-1]:
+            rows = pd.concat(held, ignore_index=True)
+            whole = int(np.searchsorted(rows["cell"].to_numpy(), rows["cell"].iloc[-1]))
+            yield rows.iloc[:whole]
+            held = [rows.iloc[whole:]]
+    if held:
+        yield pd.concat(held, ignore_index=True)

@@ -22,7 +22,7 @@ from labelscope.sources.tables import read_table
 
 UNDETERMINED = "und"
 SAMPLE_DOCS = 400  # labelled documents that are read per language, about
-SAMPLE_CHARS = 24_000  # characters of them that make the language's automaton
+SAMPLE_CHARS = 16_000  # characters of them that make the language's automaton
 SEGMENT = 512  # a text is parsed in segments of this length side by side; a phrase ends with its segment
 FLAG = np.uint32(1 << 31)  # of a step that had to start a new phrase
 
@@ -128,7 +128,7 @@ class Parser:
         return pd.DataFrame({"lang_pred": np.where(known, best, UNDETERMINED), "score": score})
 
 
-@lru_cache(2)
+@lru_cache(1)
 def parser(samples: tuple[tuple[str, str], ...]) -> Parser:
     return Parser(samples)
 
@@ -165,7 +165,8 @@ def with_language(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> Data
     """``docs`` with ``lang_pred`` and ``score`` of the whole text.
 
     Null texts and texts without a letter get ``und`` and 0.  Existing columns
-    of these names are replaced.
+    of these names are replaced.  The function is declared non-deterministic so
+    that a filter on its result doesn't run it a second time.
     """
     @F.pandas_udf(T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
     def predict(texts: pd.Series) -> pd.DataFrame:
@@ -173,7 +174,7 @@ def with_language(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> Data
         return pd.concat([own.predict(texts.iloc[i:i + 1_000].tolist()) for i in range(0, max(len(texts), 1), 1_000)],
                          ignore_index=True)
 
-    return (docs.withColumn("_p", predict("text"))
+    return (docs.withColumn("_p", predict.asNondeterministic()("text"))
             .withColumns({"lang_pred": F.col("_p.lang_pred"), "score": F.col("_p.score")}).drop("_p"))
 
 

@@ -172,7 +172,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     A null or empty page, or one without text, gives an empty text.  An
     existing column ``text`` is replaced.
     """
-    return pages.withColumn("text", _main_texts("html"))
+    return pages.withColumn("text", _main_texts.asNondeterministic()("html"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     A null text is measured as an empty one.  Columns of ``docs`` that have the
     name of a measurement are replaced.  Repeated rows are measured alike.
     """
-    measured = docs.withColumn("_m", _measures(F.col(text)))
+    measured = docs.withColumn("_m", _measures.asNondeterministic()(F.col(text)))
     measured = measured.withColumns({name: F.col(f"_m.{name}") for name in MEASURES}).drop("_m")
     failures = F.lit(0).cast("long")
     for bit, _, condition in RULES:
