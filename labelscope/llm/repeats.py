@@ -32,7 +32,7 @@ from labelscope.sources.tables import read_table
 
 LENGTH = 200  # bytes of the shortest repeat
 GRAM = 32  # bytes that an anchor's hash covers
-PIECE = 1 << 20  # bytes of a text that are searched for anchors at once
+PIECE = 1 << 17  # bytes of a text that are searched for anchors at once
 CELL_ROWS = 20_000
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -83,7 +83,7 @@ def find_runs(rows: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFram
 
     ``place`` packs a run's first start and, from there, its last start and its anchor.
     """
-    for batch in rows:
+    for batch in (whole.iloc[i:i + 1_000] for whole in rows for i in range(0, len(whole), 1_000)):
         found = [[], [], [], [], [], []]
         for row, text in zip(batch["row"], batch["text"]):
             raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
@@ -160,6 +160,7 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         lambda rows: find_runs(rows, length), "key long, passage long, row long, place long")
     keys = (runs.groupBy("key").agg(F.count("*").alias("n"), (F.min("passage") != F.max("passage")).alias("mixed"))
             .where("n > 1").select("key", "mixed"))
+    keys = saved(keys.coalesce(1 << 20))  # forgets how the keys lie, so that the join can split a frequent key's rows
     hits = saved(runs.join(keys, "key"))
     kinds = saved(hits.where("mixed").groupBy("key", "passage").agg(
         F.count("*").alias("n"), F.min(F.struct("row", "place")).alias("one")).select("key", "passage", "n", "one.*"))
@@ -239,7 +240,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         hashlib.sha256(rest).hexdigest()))
         return pd.DataFrame(out, columns=[name for name, _ in fields])
 
-    joined = docs.join(parts, docs["row"] == parts["_row"], "left").withColumn("_c", cut("text", "_starts"))
+    joined = docs.join(parts, docs["row"] == parts["_row"], "left").withColumn("_c", cut.asNondeterministic()("text", "_starts"))
     return joined.withColumns({name: F.col(f"_c.{name}") for name, _ in fields}).drop("_c", "_starts", "_row", "row")
 
 
