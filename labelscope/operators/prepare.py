@@ -167,7 +167,7 @@ class Preparation:
             checkpoint_root(raw.sparkSession)
             self.deduplicated = self.deduplicated.checkpoint(eager=True)
         # Numeric columns are filled with their mode; text categories keep their values.
-        filled = numeric_columns(self.deduplicated, roles.clinical)
+        filled = numeric_columns(self.deduplicated, roles.clinical if roles.filled is None else roles.filled)
         self.modes = column_modes(self.deduplicated, filled, self.by)
         self.imputed = impute_modes(self.deduplicated, self.modes, filled, self.by)
         self.prepared = binarize_label(self.imputed, roles, self.by)

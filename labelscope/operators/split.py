@@ -1,8 +1,8 @@
 """Reproducible holdout and cross-validation splits.
 
-Every row gets a position in the order of a seeded hash of its key (ties
-broken by the key), so membership depends only on the key and the seed: not
-on row order, partitioning or features.  Positions are computed without a
+Every row gets a position in the order of a seeded hash of its key, so
+membership depends on the key and the seed, not on row order or partitioning.
+Rows that share a key are told apart by a hash of all their columns.  Positions are computed without a
 global sort: the hash's top bits cut the rows into buckets, the rows of one
 bucket are numbered by a window over that bucket only, and each bucket's
 offset comes from a small table of bucket counts.
@@ -32,7 +32,7 @@ def hash_positions(df: DataFrame, key: str, seed: int, by: list[str] = (),
     counts = h.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_nb"))
     offsets = counts.select(*by, "_b", F.coalesce(F.sum("_nb").over(
         Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy(*by, "_b").orderBy("_h", key)
+    inner = Window.partitionBy(*by, "_b").orderBy("_h", key, F.xxhash64(*df.columns))
     # The offsets table has at most (groups x 2^bucket_bits) rows.
     return (h.join(F.broadcast(offsets), by + ["_b"], "inner")
             .withColumn("_pos", F.col("_off") + F.row_number().over(inner) - 1)

@@ -15,7 +15,8 @@ class FeatureRoles:
     ``features`` lists every feature in table order; ``quantitative`` and
     ``categorical`` split them.  ``outcome`` is the raw outcome column and
     ``label`` the binary label derived from it.  ``markers`` maps a column to
-    its textual missing-value marker.
+    its textual missing-value marker.  ``filled`` lists the columns whose missing
+    values are filled with the mode; by default all numeric ones.
     """
 
     key: str
@@ -26,6 +27,7 @@ class FeatureRoles:
     features: tuple[str, ...] = field(default=())
     markers: dict = field(default_factory=dict)
     descriptions: dict = field(default_factory=dict)
+    filled: tuple[str, ...] | None = None
 
     def __post_init__(self):
         if not self.features:
@@ -86,7 +88,3 @@ def descriptions_frame(spark, roles: FeatureRoles) -> DataFrame:
     """A (feature, description) frame built from the roles."""
     rows = [(f, roles.descriptions.get(f)) for f in roles.features]
     return spark.createDataFrame(rows, "feature string, description string")
-
-
-def is_nan_or_null(c):
-    return c.isNull() | F.isnan(c)
