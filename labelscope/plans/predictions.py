@@ -27,6 +27,22 @@ def prediction_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_auc(preds, ["run_id", "dataset"]).orderBy("run_id", "dataset")
 
 
+def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed disease rate against mean score in the score deciles of every run and dataset."""
+    preds = stored_predictions(spark, data_dir)
+    return metrics.calibration(preds, ["run_id", "dataset"]).orderBy("run_id", "dataset", "decile")
+
+
+CALIBRATION_SQL = """
+WITH usable AS (SELECT DISTINCT * FROM predictions WHERE label IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)),
+ranked AS (SELECT *, rank() OVER (PARTITION BY run_id, dataset ORDER BY score) - 1 AS smaller,
+                  count(*) OVER (PARTITION BY run_id, dataset) AS size FROM usable)
+SELECT run_id, dataset, CAST(1 + 10 * smaller // size AS INTEGER) AS decile, count(*) AS n,
+       CAST(sum(label) AS BIGINT) AS n_pos, avg(score) AS mean_score, avg(label) AS disease_rate
+FROM ranked GROUP BY ALL ORDER BY run_id, dataset, decile
+"""
+
+
 def _test_rows(spark, data_dir):
     return stored_predictions(spark, data_dir).filter(F.col("dataset") == TEST_DATASET)
 
