@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 SAMPLE_DOCS = 400  # labelled documents that are read per language, about
 SAMPLE_CHARS = 16_000  # characters of them that make the language's automaton
 SEGMENT = 512  # a text is parsed in segments of this length side by side; a phrase ends with its segment
+BLOCK_CHARS = 1_000_000  # texts are parsed together up to about this length
 FLAG = np.uint32(1 << 31)  # of a step that had to start a new phrase
 
 
@@ -170,9 +171,9 @@ def with_language(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> Data
     """
     @F.pandas_udf(T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
     def predict(texts: pd.Series) -> pd.DataFrame:
-        own = parser(samples)
-        return pd.concat([own.predict(texts.iloc[i:i + 1_000].tolist()) for i in range(0, max(len(texts), 1), 1_000)],
-                         ignore_index=True)
+        block = texts.str.len().fillna(0).cumsum() // BLOCK_CHARS
+        found = [parser(samples).predict(own.tolist()) for _, own in texts.groupby(block.to_numpy())]
+        return pd.concat(found or [parser(samples).predict([])], ignore_index=True)
 
     return (docs.withColumn("_p", predict.asNondeterministic()("text"))
             .withColumns({"lang_pred": F.col("_p.lang_pred"), "score": F.col("_p.score")}).drop("_p"))

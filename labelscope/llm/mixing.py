@@ -14,10 +14,12 @@ rerun gives the same mixture.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelscope.llm.common import saved, word_count
+from labelscope.llm.common import saved, utf8_size, word_count
 from labelscope.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -26,6 +28,7 @@ BUCKETS = 256  # finest blocks of a source
 BLOCKS = 1_024  # blocks of all sources together, about
 LEVELS = 4  # of the splitting tree: 2**LEVELS shards
 BROADCAST_ROWS = 100_000
+SLICE_BYTES = 8 << 20  # of a shard that are shuffled together, about
 
 
 def mixture_targets(sizes: DataFrame, weights=WEIGHTS, budget: float = BUDGET, most: float = MOST) -> DataFrame:
@@ -172,15 +175,19 @@ def mix_documents(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
 def mixed_corpus(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
     """The mixture itself: the rows of ``docs`` as often as they are used, shuffled within their shard.
 
+    A large shard is cut into slices by the same hash that shuffles it, so that no task holds a whole one.
     The one document per source that is used in part keeps its first words.
     Documents without words are no part of a mixture.
     """
+    total = docs.agg(F.sum(utf8_size(F.col("text")))).first()[0] or 0
+    slices = math.ceil(BUDGET * total / (SLICE_BYTES << levels)) or 1
     used = mix_documents(docs, levels).withColumn("_use", F.explode("uses"))
     start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)),
                                  F.lit(1), F.col("_use.words").cast("int")), "")
     text = F.when(F.col("_use.words") < F.col("size"), start).otherwise(F.col("text"))
-    return (used.withColumn("text", text).repartition(1 << levels, "_use.shard")
-            .sortWithinPartitions("_use.shard", F.xxhash64("doc_id", "size", "_use.words")).select(docs.columns))
+    place = F.xxhash64("doc_id", "size", "_use.words")
+    return (used.withColumn("text", text).repartition(F.col("_use.shard"), F.pmod(place, F.lit(slices)))
+            .sortWithinPartitions("_use.shard", place).select(docs.columns))
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
