@@ -37,6 +37,26 @@ def mean_over_folds(log: DataFrame, keys: list[str] = ("search_id",)) -> DataFra
                     "reg", "n_rows", *METRICS, *COUNTS))
 
 
+def diagnose_configs(log: DataFrame, keys: list[str] = ("search_id",), decimals: int = 6) -> DataFrame:
+    """Per (search, configuration): signs of overfitting, divergence and models that learned nothing.
+
+    ``gap`` is the mean training AUC minus the mean validation AUC.  NULL and
+    NaN values take no part in means; a fit diverged when its cost isn't finite.
+    """
+    train = F.col("dataset") == "train"
+    auc = F.when(~F.isnan("roc_auc"), F.col("roc_auc"))
+    diverged = F.isnan("cost") | (F.abs("cost") == float("inf"))
+    one_class = (F.col("tp") + F.col("fp") == 0) | (F.col("tn") + F.col("fn") == 0)
+    return (dedup_log(log).groupBy(*keys, *CONFIG)
+            .agg(F.avg(F.when(train, auc)).alias("train_auc"),
+                 F.avg(F.when(F.col("dataset") == VALIDATION, auc)).alias("val_auc"),
+                 F.count_if(train).alias("n_train"), F.count_if(train & diverged).alias("n_diverged"),
+                 F.count_if(train & one_class).alias("n_one_class"),
+                 F.avg(F.when(train & ~diverged, F.col("cost"))).alias("mean_cost"))
+            .select(*keys, *CONFIG, "train_auc", "val_auc", F.bround(F.col("train_auc") - F.col("val_auc"), decimals).alias("gap"),
+                    "n_train", "n_diverged", "n_one_class", "mean_cost"))
+
+
 def pivot_metric(means: DataFrame, metric: str = "roc_auc", archs=HEATMAP_ARCHS,
                  rows: list[str] = ("search_id", "init", "n_iter", "alpha", "reg")) -> DataFrame:
     """One row per (rows...) with one column arch_<label> per architecture, holding ``metric``.

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelscope.operators import metrics
+from labelscope.plans.exams import site_key
 from labelscope.sources.tables import read_table
+from labelscope.streaming.intake import first_received
 
-TEST_DATASET = "val/test"
+TRAIN_DATASET, TEST_DATASET = "train", "val/test"
+REQUIRED_SENSITIVITY = (0.9, 0.95, 0.99)
 
 
 def stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,24 @@ def prediction_roc_full(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("run_id", F.desc("threshold")))
 
 
+def prediction_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the threshold whose training sensitivity is high enough, and what it achieves on the test scores."""
+    preds = stored_predictions(spark, data_dir).filter(F.col("dataset").isin(TRAIN_DATASET, TEST_DATASET))
+    tuned = metrics.tuned_thresholds(preds, ["run_id"], F.col("dataset") == TRAIN_DATASET, REQUIRED_SENSITIVITY)
+    return tuned.orderBy("run_id", "min_sens")
+
+
+def prediction_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of every run by site, sex and decade of age, as first received; NULL where these are unknown."""
+    exams = read_table(spark, data_dir, "heart_exams").select("exam_id", "received_at", "site", "sex", "age")
+    known = lambda c: F.when(~F.isnan(c), F.col(c))
+    people = first_received(exams).select(
+        "exam_id", site_key(F.col("site")).alias("site"), known("sex").cast("int").cast("string").alias("sex"),
+        (F.floor(known("age") / 10) * 10).cast("int").cast("string").alias("age"))
+    preds = _test_rows(spark, data_dir).join(people, "exam_id", "left")
+    return metrics.subgroup_metrics(preds, ["run_id"], ["site", "sex", "age"]).orderBy("run_id", "attribute", "level")
+
+
 def run_fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and dataset, the plain means of the fold metrics."""
     preds = stored_predictions(spark, data_dir)
@@ -130,3 +151,33 @@ WITH m AS ({_METRICS})
 SELECT run_id, dataset, CAST(count(fold) AS BIGINT) AS n_folds, avg(acc) AS acc, avg(sens) AS sens,
        avg(spec) AS spec, avg(roc_auc) AS roc_auc
 FROM m WHERE fold IS NOT NULL GROUP BY run_id, dataset ORDER BY run_id, dataset"""
+
+THRESHOLDS_SQL = f"""
+WITH {_CLEAN},
+m AS (SELECT unnest([0.9::DOUBLE, 0.95::DOUBLE, 0.99::DOUBLE]) AS min_sens),
+s AS (SELECT run_id, score, sum(sum(label)) OVER (PARTITION BY run_id ORDER BY score DESC) AS tp,
+             sum(sum(label)) OVER (PARTITION BY run_id) AS pos
+      FROM usable WHERE dataset = 'train' GROUP BY run_id, score),
+t AS (SELECT r.run_id, min_sens, (SELECT max(score) FROM s WHERE s.run_id = r.run_id AND pos > 0 AND tp / pos >= min_sens) AS threshold
+      FROM (SELECT DISTINCT run_id FROM usable) r, m)
+SELECT t.run_id, min_sens, threshold,
+       CASE WHEN threshold IS NOT NULL THEN avg(CAST(score >= threshold AS INTEGER)) FILTER (WHERE label = 1) END AS sens,
+       CASE WHEN threshold IS NOT NULL THEN avg(CAST(score < threshold AS INTEGER)) FILTER (WHERE label = 0) END AS spec
+FROM t LEFT JOIN (SELECT * FROM usable WHERE dataset = 'val/test') u ON u.run_id = t.run_id
+GROUP BY t.run_id, min_sens, threshold ORDER BY t.run_id, min_sens"""
+
+SUBGROUPS_SQL = f"""
+WITH {_CLEAN},
+e AS (SELECT * FROM heart_exams QUALIFY row_number() OVER (PARTITION BY exam_id ORDER BY received_at) = 1),
+j AS (SELECT run_id, label, score > 0.5 AS called, lower(trim(site)) AS site,
+             CASE WHEN NOT isnan(sex) THEN CAST(CAST(sex AS INTEGER) AS VARCHAR) END AS sex,
+             CASE WHEN NOT isnan(age) THEN CAST(CAST(floor(age / 10) * 10 AS INTEGER) AS VARCHAR) END AS age
+      FROM usable LEFT JOIN e USING (exam_id) WHERE dataset = 'val/test'),
+a AS (SELECT run_id, label, called, 'site' AS attribute, site AS level FROM j
+      UNION ALL SELECT run_id, label, called, 'sex', sex FROM j UNION ALL SELECT run_id, label, called, 'age', age FROM j),
+c AS (SELECT run_id, attribute, level, count(*) FILTER (WHERE NOT called AND label = 0) AS tn,
+             count(*) FILTER (WHERE called AND label = 0) AS fp, count(*) FILTER (WHERE NOT called AND label = 1) AS fn,
+             count(*) FILTER (WHERE called AND label = 1) AS tp FROM a GROUP BY ALL),
+r AS (SELECT *, (tn + tp) / (tn + fp + fn + tp) AS acc, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS sens,
+             CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS spec FROM c)
+SELECT *, (sens + spec) / 2 AS roc_auc FROM r ORDER BY run_id, attribute, level NULLS FIRST"""

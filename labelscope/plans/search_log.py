@@ -35,6 +35,11 @@ def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.top_configs(read_log(spark, data_dir)).orderBy("search_id", "rank")
 
 
+def search_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Configurations of every search with their training and validation AUC, diverged and one-class fits."""
+    return results.diagnose_configs(read_log(spark, data_dir)).orderBy("search_id", *results.CONFIG)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the tests.
 
@@ -77,3 +82,17 @@ r AS (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY roc_auc DESC
 SELECT search_id, CAST(rank AS INTEGER) AS rank, arch, init, alpha, n_iter, reg, round_even(roc_auc, 4) AS roc_auc,
        round_even(sens, 4) AS sens, round_even(spec, 4) AS spec, round_even(acc, 4) AS acc
 FROM r WHERE rank <= 5 ORDER BY search_id, rank"""
+
+SEARCH_DIAGNOSIS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM fold_results),
+m AS (SELECT search_id, arch, init, alpha, n_iter, reg,
+             avg(roc_auc) FILTER (WHERE dataset = 'train' AND NOT isnan(roc_auc)) AS train_auc,
+             avg(roc_auc) FILTER (WHERE dataset = 'val/test' AND NOT isnan(roc_auc)) AS val_auc,
+             count(*) FILTER (WHERE dataset = 'train') AS n_train,
+             count(*) FILTER (WHERE dataset = 'train' AND NOT isfinite(cost)) AS n_diverged,
+             count(*) FILTER (WHERE dataset = 'train' AND (tp + fp = 0 OR tn + fn = 0)) AS n_one_class,
+             avg(cost) FILTER (WHERE dataset = 'train' AND isfinite(cost)) AS mean_cost
+      FROM l GROUP BY ALL)
+SELECT search_id, arch, init, alpha, n_iter, reg, train_auc, val_auc, round_even(train_auc - val_auc, 6) AS gap,
+       n_train, n_diverged, n_one_class, mean_cost
+FROM m ORDER BY search_id, arch, init, alpha, n_iter, reg"""
