@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -30,13 +31,15 @@ RUN = 256  # tokens a source is owed before it is served, so that pieces don't g
 PART_BYTES = 8 << 20
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 CACHED_WORDS = 200_000
+INNER_SPACE = re.compile(r" (?<=\s )\s")  # a space within a run of white space
 
 
 class TextEncoder:
     """Byte-level BPE ids of whole texts, with the ids of frequent words remembered.
 
-    A single space between two other characters always starts a new token, so a
-    text without runs of spaces can be encoded word by word.
+    A space next to a character that isn't white space always starts a new token;
+    one with white space on both sides, such as no-break spaces or line ends, can
+    lie within a token.  A text without the latter can be encoded word by word.
     """
 
     def __init__(self, rank_file: str):
@@ -47,7 +50,7 @@ class TextEncoder:
         self._words: dict[str, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
-        if "  " in text or text[-1:] == " " or text[:1] == " ":
+        if "  " in text or text[-1:] == " " or text[:1] == " " or INNER_SPACE.search(text):
             return np.array(self._encode(text), "<u4")
         first, *words = text.split(" ")
         known = self._words

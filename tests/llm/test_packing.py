@@ -1,5 +1,6 @@
 """Packed pieces give back every document's ids, in full sequences and in source shares."""
 
+import itertools
 import os
 import random
 import zlib
@@ -29,6 +30,14 @@ def test_ids_equal_the_public_tokenizer(tokenizer):
         assert encoder(vocabulary()).ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_ids_of_mixed_white_space(tokenizer):
+    texts = ["one \u00a0 \u00a0 two", "one\u00a0 \u00a0two", "one \n \n two", "one\n \ttwo", "\u00a0 \u00a0 one", "one \u00a0 \u00a0"]
+    for gap in itertools.product(" \u00a0\n\u3000", repeat=5):
+        texts += ["one" + "".join(gap) + "two three", "".join(gap) + "one", "one" + "".join(gap)]
+    for text in texts:
+        assert encoder(vocabulary()).ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_round_trip_padding_and_shares(spark, tokenizer, monkeypatch):
     rng = random.Random(7)
     rows = [(i, prose(rng, rng.randint(1, 900)), ["a", "a", "b", None][i % 4]) for i in range(400)]
