@@ -138,10 +138,12 @@ def learn_languages(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """A sample of text per language, from columns ``text`` and ``lang`` without nulls.
 
     The documents are those with the smallest hashes of their text, about
-    ``SAMPLE_DOCS`` a language; each gives an equal part of the sample.
+    ``SAMPLE_DOCS`` different ones a language, however often each is repeated;
+    each gives an equal part of the sample.
     """
     labelled = labelled.select("text", "lang").dropna()
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    different = F.count_distinct(F.xxhash64("text")).alias("texts")
+    sizes = {r.lang: r.texts for r in labelled.groupBy("lang").agg(different).collect()}
     if not sizes:
         return ()
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_DOCS / n))])

@@ -40,3 +40,11 @@ def test_held_out_accuracy_and_odd_texts(spark):
         assert (r.lang_pred == "und") == (not any(map(str.isalpha, r.text or ""))) and 0 <= r.score <= 1
     assert learn_languages(frame.where("false")) == ()
     assert with_language(frame.where("doc_id = 1"), ()).first().lang_pred == "und"
+
+
+def test_language_of_few_texts_with_many_copies(spark):
+    rng = random.Random(5)
+    few = [invented(rng, "aa", 20) for _ in range(6)]
+    rows = [(t, "aa") for t in few for _ in range(5_000)] + [(invented(rng, "bb", 20), "bb") for _ in range(50)]
+    samples = dict(learn_languages(spark.createDataFrame(rows, "text string, lang string")))
+    assert all(plain_letters(t) in samples["aa"] for t in few)
