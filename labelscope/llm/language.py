@@ -10,6 +10,7 @@ NumPy, one character of each per step.
 
 from __future__ import annotations
 
+import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -139,7 +140,9 @@ def learn_languages(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
 
     The documents are those with the smallest hashes of their text, about
     ``SAMPLE_DOCS`` different ones a language, however often each is repeated;
-    each gives an equal part of the sample.
+    each gives an equal part of the sample, from a place that a hash chooses in
+    the whole text, so that a common opening doesn't fill the sample.  Pieces
+    that the sample already holds are left out.
     """
     labelled = labelled.select("text", "lang").dropna()
     different = F.count_distinct(F.xxhash64("text")).alias("texts")
@@ -148,19 +151,23 @@ def learn_languages(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
         return ()
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_DOCS / n))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * float(1 << 30)
-    part = F.substring("text", 1, SAMPLE_CHARS)
+    spare = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0))
+    part = F.substring("text", F.pmod(F.xxhash64("text", F.lit("place")), spare + 1).cast("int") + 1, F.lit(SAMPLE_CHARS))
     texts: dict[str, list[str]] = {lang: [] for lang in sizes}
     for row in labelled.where(drawn).select("lang", part.alias("text")).distinct().collect():
         texts[row.lang].append(plain_letters(row.text))
     samples = []
     for lang, found in sorted(texts.items()):
-        found = sorted(filter(None, found), key=len)
-        room, pieces = SAMPLE_CHARS, []
+        found = sorted(set(filter(None, found)), key=lambda text: (len(text), text))
+        sample = ""
         for i, text in enumerate(found):  # what short texts leave goes to longer ones
-            pieces.append(text[:room // (len(found) - i)])
-            room -= len(pieces[-1])
-        if pieces:
-            samples.append((lang, " ".join(pieces)))
+            size = (SAMPLE_CHARS - len(sample)) // (len(found) - i)
+            place = zlib.crc32(text.encode("utf-8", "surrogatepass")) % (max(len(text) - size, 0) + 1)
+            piece = text[place:place + size].strip()
+            if piece not in sample:
+                sample += piece + " "
+        if sample:
+            samples.append((lang, sample.strip()))
     return tuple(samples)
 
 

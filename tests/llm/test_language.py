@@ -2,7 +2,7 @@
 
 import random
 
-from labelscope.llm.language import Parser, learn_languages, plain_letters, with_language
+from labelscope.llm.language import SAMPLE_CHARS, Parser, learn_languages, plain_letters, with_language
 from tests.llm.samples import odd_texts
 
 SYLLABLES = {"aa": "the an er ing on re st".split(), "bb": "que ción os ar ñ ez la".split(), "cc": "ung sch ß ber ei te ü".split()}
@@ -48,3 +48,11 @@ def test_language_of_few_texts_with_many_copies(spark):
     rows = [(t, "aa") for t in few for _ in range(5_000)] + [(invented(rng, "bb", 20), "bb") for _ in range(50)]
     samples = dict(learn_languages(spark.createDataFrame(rows, "text string, lang string")))
     assert all(plain_letters(t) in samples["aa"] for t in few)
+
+
+def test_sample_is_not_the_common_opening(spark):
+    rng = random.Random(6)
+    opening = invented(rng, "aa", 12)
+    texts = [f"{opening} {invented(rng, 'aa', 150)}" for _ in range(500)] + [f"{opening} {i}" for i in range(100)]
+    samples = dict(learn_languages(spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string")))
+    assert samples["aa"].count(plain_letters(opening)[:20]) <= 40 and 12_000 < len(samples["aa"]) <= SAMPLE_CHARS
