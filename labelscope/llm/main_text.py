@@ -27,6 +27,8 @@ BLOCKS = frozenset("""html body main article section div header p h1 h2 h3 h4 h5
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 PEERS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
+ENDS_P = BLOCKS | frozenset("nav footer aside form menu dialog".split())
+ELEMENTS = BLOCKS | DROPPED
 ROOTS = frozenset(["html", "body", "main", "article"])
 # Words in a class or id that mark what surrounds an article.
 CLUTTER = re.compile(r"""(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|notification|alert|popup
@@ -38,14 +40,19 @@ SIBLING_SHARE = 0.2  # of the best element's points that makes a sibling content
 
 
 class PageTree(HTMLParser):
-    """Element tree of a page without its clutter, with one entry per block of text."""
+    """Element tree of a page, with one entry per block of text.
+
+    Dropped elements are in the tree without their text, so that they end where
+    any other element does, also without an end tag of their own.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents = ["#page"], [-1]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters of link text
         self.open, self.text = [0], []
-        self.linked, self.links, self.dropped, self.depth = 0, 0, "", 0
+        self.linked, self.links = 0, 0
+        self.dropped = 0  # place in ``open`` of the outermost dropped element
         self.feed(html)
         self.close()
         self.end_block()
@@ -56,9 +63,30 @@ class PageTree(HTMLParser):
             self.blocks.append((self.open[-1], " ".join(words), self.linked))
         self.text, self.linked = [], 0
 
+    def enter(self, tag: str) -> None:
+        if tag in BLOCKS and not self.dropped:
+            self.end_block()
+        self.tags.append(tag)
+        self.parents.append(self.open[-1])
+        self.open.append(len(self.tags) - 1)
+
     def leave(self, place: int) -> None:
-        self.end_block()
+        seen = self.open[place:self.dropped + 1 if self.dropped else None]
+        if any(self.tags[i] in BLOCKS for i in seen):
+            self.end_block()
         del self.open[place:]
+        if place <= self.dropped:
+            self.dropped = 0
+
+    def end_before(self, tag: str) -> None:
+        """Close what the start of ``tag`` ends without an end tag."""
+        for ends in (lambda t: t == "p" and tag in ENDS_P or t in HEADINGS and tag in HEADINGS,
+                     lambda t: t in PEERS.get(tag, ())):
+            place = len(self.open) - 1
+            while place and self.tags[self.open[place]] not in ELEMENTS:  # hidden parts of a line
+                place -= 1
+            if place and ends(self.tags[self.open[place]]):
+                self.leave(place)
 
     def is_clutter(self, tag: str, attrs: list) -> bool:
         if tag in DROPPED:
@@ -73,45 +101,29 @@ class PageTree(HTMLParser):
                 or bool(CLUTTER.search(own.get("class", "") + " " + own.get("id", ""))))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.dropped:
-            self.depth += tag == self.dropped and tag not in VOID
-            return
         if tag in VOID:
             if tag == "hr":
+                self.end_before(tag)
                 self.end_block()
-            elif tag == "br":
+            elif tag == "br" and not self.dropped:
                 self.text.append(" ")
             return
-        if tag in BLOCKS or tag in DROPPED:
-            if self.tags[self.open[-1]] == "p" or self.tags[self.open[-1]] in HEADINGS and tag in HEADINGS:
-                if tag in BLOCKS:
-                    self.leave(-1)
-            if self.tags[self.open[-1]] in PEERS.get(tag, ()):
-                self.leave(-1)
-        if (attrs or tag in DROPPED or tag == "header") and self.is_clutter(tag, attrs):
-            if tag in BLOCKS:
-                self.end_block()
-            self.dropped, self.depth = tag, 1
-        elif tag in BLOCKS:
-            self.end_block()
-            self.tags.append(tag)
-            self.parents.append(self.open[-1])
-            self.open.append(len(self.tags) - 1)
-        elif tag == "a":
+        if tag in ELEMENTS:
+            self.end_before(tag)
+        if not self.dropped and (attrs or tag in DROPPED or tag == "header") and self.is_clutter(tag, attrs):
+            self.enter(tag)
+            self.dropped = len(self.open) - 1
+        elif tag in BLOCKS or self.dropped and (tag in DROPPED or tag == self.tags[self.open[self.dropped]]):
+            self.enter(tag)
+        elif tag == "a" and not self.dropped:
             self.links += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.dropped:
-            if tag == self.dropped:
-                self.depth -= 1
-                if not self.depth:
-                    self.dropped = ""
-        elif tag in BLOCKS:
-            for place in range(len(self.open) - 1, 0, -1):
-                if self.tags[self.open[place]] == tag:
-                    self.leave(place)
-                    break
-        elif tag == "a":
+        for place in range(len(self.open) - 1 if tag in ELEMENTS or self.dropped else 0, 0, -1):
+            if self.tags[self.open[place]] == tag:
+                self.leave(place)
+                return
+        if tag == "a" and not self.dropped:
             self.links = max(0, self.links - 1)
 
     def handle_data(self, data: str) -> None:

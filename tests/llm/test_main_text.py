@@ -24,3 +24,14 @@ def test_white_space_references_and_odd_pages(spark):
     rows = [(1, None, "old"), (1, "<p>x y</p>", "old")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
     assert [r.text for r in with_main_text(pages).collect()] == ["", "x y"]
+
+
+def test_dropped_elements_without_an_end_tag():
+    text = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    want = "\n".join(PARAGRAPHS)
+    assert main_text(f"<article><p hidden>Note{text}</article>") == want
+    assert main_text(f"<article><div><nav><a href=/>Home</a></div>{text}</article>") == want
+    assert main_text(f"<article><p>Seen <span hidden>Note{text}</article>") == "Seen\n" + want
+    assert main_text("<article><ul><li hidden>Note<li>one<li>two</ul></article>") == "one\ntwo"
+    assert main_text("<article><p>a<span hidden>x<span>y</span>z</span>b</article>") == "ab"
+    assert main_text("<article><p>a<button><div>x</button>b</article>") == "ab"
