@@ -3,8 +3,10 @@
 Paragraphs earn points for their length and commas, less the more of them is
 link text, and pass half of their points on at every step up the tree.  The
 element with the most points, its siblings that look like content, and the
-article that surrounds them make the main text.  Menus, notices, adverts,
-comments and the like are left out of the tree from the start.
+article that surrounds them make the main text.  Elements that are never part
+of it, such as menus and forms, have no text in the tree.  Those that only a
+class or id calls a notice, an advert, comments or the like count less, and are
+left out unless they still outweigh the rest of the page.
 """
 
 from __future__ import annotations
@@ -35,10 +37,35 @@ CLUTTER = re.compile(r"""(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|co
                          |modal|overlay|newsletter|subscri\w*|sidebar|widget|menu|nav|navbar|navigation|breadcrumbs?|masthead
                          |footer|comments?|commentlist|disqus|replies|respond|related|recommend\w*|share|sharing|social
                          |toolbar|pagination|pager|login|signup|site-?header|page-?header)(?![a-z])""", re.X)
+COMMENTS = re.compile(r"(?<![a-z])(comments?|commentlist|disqus|replies|respond)(?![a-z])")
+# Words that say nothing against the clutter beside them in a name, as in "share-buttons".
+PLAIN = frozenset("""js box wrap wrapper container area section block bar inner outer item items list link links button buttons
+                     btn icon icons post posts article articles story stories page site header top bottom left right main
+                     content text title form tag tags""".split())
+CONTENT = frozenset("content article post entry story main body".split())
+MENTIONED = 0.5  # weight of an element whose name has a word of clutter among others, as in "has-sidebar"
+NAMED = 0.25  # of one that is named as clutter
+DISCUSSED = 0.05  # of comments, which can be much longer than the article
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar toolbar form".split())
 SIBLING_SHARE = 0.2  # of the best element's points that makes a sibling content
 
 
+def name_weight(tag: str, attrs: list) -> float:
+    """How much the text of an element counts by its class and id; 1 if they have no word of clutter."""
+    own = {k: (v or "").lower() for k, v in attrs}
+    classes, name = own.get("class", "").split(), own.get("id", "")
+    if tag in ROOTS or tag in HEADINGS or not CLUTTER.search(" ".join([*classes, name])):
+        return 1.0
+    if tag == "section" and not COMMENTS.search(name):
+        name = ""  # it tells the subject of the section
+    for word in [*classes, name]:
+        parts = [part for part in re.split("[^a-z]+", word) if len(part) > 1]
+        if (CLUTTER.search(word) and all(part in PLAIN or CLUTTER.fullmatch(part) for part in parts)
+                and CONTENT.isdisjoint(classes)):
+            return DISCUSSED if COMMENTS.search(word) else NAMED
+    return MENTIONED
+
+
 class PageTree(HTMLParser):
     """Element tree of a page, with one entry per block of text.
 
@@ -51,6 +78,7 @@ class PageTree(HTMLParser):
         self.tags, self.parents = ["#page"], [-1]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters of link text
         self.open, self.text = [0], []
+        self.weights: dict[int, float] = {}  # of elements that a name marks as clutter
         self.linked, self.links = 0, 0
         self.dropped = 0  # place in ``open`` of the outermost dropped element
         self.feed(html)
@@ -97,8 +125,7 @@ class PageTree(HTMLParser):
             return True
         own = {k: (v or "").lower() for k, v in attrs}
         return ("hidden" in own or own.get("aria-hidden") == "true" or own.get("role") in ROLES
-                or "display:none" in own.get("style", "").replace(" ", "")
-                or bool(CLUTTER.search(own.get("class", "") + " " + own.get("id", ""))))
+                or "display:none" in own.get("style", "").replace(" ", ""))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in VOID:
@@ -115,6 +142,8 @@ class PageTree(HTMLParser):
             self.dropped = len(self.open) - 1
         elif tag in BLOCKS or self.dropped and (tag in DROPPED or tag == self.tags[self.open[self.dropped]]):
             self.enter(tag)
+            if attrs and not self.dropped and (weight := name_weight(tag, attrs)) < 1:
+                self.weights[self.open[-1]] = weight
         elif tag == "a" and not self.dropped:
             self.links += 1
 
@@ -133,18 +162,52 @@ class PageTree(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def worth(text: str, links: int) -> float:
+    """Points of a block of text."""
+    return (1 + text.count(",") + len(text) / 100) * max(0.0, 1 - links / len(text))
+
+
+def without_clutter(page: PageTree) -> list[tuple[int, str, int]]:
+    """The blocks of a page outside elements that are clutter by their name and by their weight.
+
+    An element named as clutter stays if its lowered points are more than those
+    of all the rest; one whose name only mentions it, also if it isn't mostly links.
+    """
+    if not page.weights:
+        return page.blocks
+    size = len(page.tags)
+    points, chars, linked = [0.0] * size, [0] * size, [0] * size
+    for element, text, links in page.blocks:
+        points[element] += worth(text, links) if page.tags[element] not in HEADINGS else 0
+        chars[element] += len(text)
+        linked[element] += links
+    for i in range(size - 1, 0, -1):  # children come after their parents
+        up = page.parents[i]
+        points[up] += points[i] * page.weights.get(i, 1)
+        chars[up] += chars[i]
+        linked[up] += linked[i]
+    rest, stays = [0.0] * size, [True] * size
+    for i in range(1, size):
+        up, weight = page.parents[i], page.weights.get(i, 1)
+        rest[i] = rest[up] + points[up] - points[i] * weight
+        stays[i] = stays[up] and (weight == 1 or weight == MENTIONED and linked[i] < chars[i] / 2
+                                  or points[i] * weight > rest[i])
+    return [block for block in page.blocks if stays[block[0]]]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks of text in page order, one per line; empty if there is none."""
     page = PageTree(html or "")
-    if not page.blocks:
+    blocks = without_clutter(page)
+    if not blocks:
         return ""
     size = len(page.tags)
     points, chars, linked = [0.0] * size, [0] * size, [0] * size
-    for element, text, links in page.blocks:
+    for element, text, links in blocks:
         chars[element] += len(text)
         linked[element] += links
         if page.tags[element] not in HEADINGS:
-            share = (1 + text.count(",") + len(text) / 100) * max(0.0, 1 - links / len(text))
+            share = worth(text, links)
             points[element] += share if page.tags[element] != "p" else 0
             if page.tags[element] == "p":
                 points[page.parents[element]] += share
@@ -170,7 +233,7 @@ def main_text(html: str | None) -> str:
     inside = [False] * size
     for i in range(size):
         inside[i] = i in chosen or i > 0 and inside[page.parents[i]]
-    return "\n".join(text for element, text, _ in page.blocks if inside[element])
+    return "\n".join(text for element, text, _ in blocks if inside[element])
 
 
 @F.pandas_udf(T.StringType())

@@ -35,3 +35,18 @@ def test_dropped_elements_without_an_end_tag():
     assert main_text("<article><ul><li hidden>Note<li>one<li>two</ul></article>") == "one\ntwo"
     assert main_text("<article><p>a<span hidden>x<span>y</span>z</span>b</article>") == "ab"
     assert main_text("<article><p>a<button><div>x</button>b</article>") == "ab"
+
+
+def test_names_alone_remove_no_content():
+    text = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    want = "\n".join(PARAGRAPHS)
+    advert = "<div class=ad><p>Buy, now.</p></div>"
+    for name in ("content has-sidebar", "sidebar", "layout-sidebar-right", "content no-sidebar"):
+        assert main_text(f"<body><div class='{name}'>{text}{advert}</div><footer>us</footer></body>") == want
+    assert main_text(f"<article>{text}<section id=related-work><h2 id=social-impact>More</h2><p>See them.</p></section>"
+                     f"{advert}</article>") == want + "\nMore\nSee them."
+    assert main_text("<article><p class=notice>Note<p>Article text, and more of it, and more</p><p>End</p></article>") == (
+        "Article text, and more of it, and more\nEnd")
+    assert main_text("<article><p>One <span class=notice>whole</span> line</p></article>") == "One whole line"
+    thread = "<p>I agree, I really do, and so on.</p>" * 12
+    assert main_text(f"<article>{text}<div id=comments>{thread}</div></article>") == want
