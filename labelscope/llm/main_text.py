@@ -224,7 +224,9 @@ def main_text(html: str | None) -> str:
     while article and page.tags[article] not in ("article", "main"):
         article = page.parents[article]
     if article:
-        chosen = {article}
+        chosen = {article} | {i for i in range(size) if page.tags[i] == page.tags[article] == "article"
+                              and page.parents[i] == page.parents[article] and density[i] < 0.3
+                              and score[i] >= SIBLING_SHARE * score[article]}
     elif "article" in page.tags and not any(own):
         chosen = {page.tags.index("article")}
     else:

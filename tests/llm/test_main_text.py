@@ -50,3 +50,9 @@ def test_names_alone_remove_no_content():
     assert main_text("<article><p>One <span class=notice>whole</span> line</p></article>") == "One whole line"
     thread = "<p>I agree, I really do, and so on.</p>" * 12
     assert main_text(f"<article>{text}<div id=comments>{thread}</div></article>") == want
+
+
+def test_text_in_two_articles():
+    first, second = "".join(f"<p>{p}</p>" for p in PARAGRAPHS), "<p>The rest, which is shorter, follows here.</p>"
+    page = f"<main><article>{first}</article><article>{second}</article><article><a href=/>Another one</a></article></main>"
+    assert main_text(page) == "\n".join([*PARAGRAPHS, "The rest, which is shorter, follows here."])
