@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from labelscope.session import checkpoint_root
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 CELL_BATCH_ROWS = 10_000
+FREQUENT = 1_000  # a key is frequent if one in so many rows has it
 
 
 def word_count(text: Column) -> Column:
@@ -61,3 +63,46 @@ def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             held = [rows.iloc[whole:]]
     if held:
         yield pd.concat(held, ignore_index=True)
+
+
+def joined_by_key(rows: DataFrame, values: DataFrame, key: str, n: str) -> DataFrame:
+    """``rows`` with the columns of ``values``, which has one row per ``key`` and in ``n`` how many rows share it.
+
+    At most 1,000 keys can each have over a thousandth of the rows.  The values
+    of those are broadcast, so no task receives all rows of a frequent key.
+    Null is a key like any other.  Both inputs are read more than once.
+    """
+    least = (values.agg(F.sum(n)).first()[0] or 0) / FREQUENT
+    values = values.withColumnRenamed(key, "_key")
+    frequent = F.broadcast(values.where(F.col(n) > least))
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    others = rows.join(frequent, same, "left_anti").join(values.where(F.col(n) <= least), same)
+    return rows.join(frequent, same).unionByName(others).drop("_key")
+
+
+def whole_vectors(rows: DataFrame, column: str, scale: int, shift: int = 0) -> DataFrame:
+    """``rows`` whose ``column`` holds only finite numbers x, with ``vector``: every ``floor(scale * x) + shift``."""
+    finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return rows.where(finite).withColumn(
+        "vector", F.transform(column, lambda x: F.floor(x.cast("double") * scale) + shift))
+
+
+def vector_width(vectors: DataFrame) -> int:
+    """Components of the longest ``vector``; 0 without rows."""
+    return vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+
+
+def as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """Vectors as rows of a matrix; those with fewer than ``width`` components end in zeros."""
+    sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return matrix
+
+
+def slot_sums(partials: DataFrame, size: int, dtype) -> np.ndarray:
+    """Totals of ``amount`` by ``slot``, a number below ``size``: the sums that tasks found, added up by Spark."""
+    found = partials.groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow()
+    total = np.zeros(size, dtype)
+    total[found["slot"].to_numpy()] = found["amount"].to_numpy()
+    return total
