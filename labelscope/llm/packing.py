@@ -10,17 +10,19 @@ much, is carried from one sequence to the next and from one part to the next.
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
 import re
 import zlib
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from labelscope.llm.common import utf8_size
 from labelscope.sources.tables import read_table
@@ -32,6 +34,8 @@ PART_BYTES = 8 << 20
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 CACHED_WORDS = 200_000
 INNER_SPACE = re.compile(r" (?<=\s )\s")  # a space within a run of white space
+LONG_RUN = 50_000
+LONG_SPACE = re.compile(r"\s{%d}" % LONG_RUN)  # beyond some 400,000 characters tiktoken's stack overflows
 
 
 class TextEncoder:
@@ -40,16 +44,38 @@ class TextEncoder:
     A space next to a character that isn't white space always starts a new token;
     one with white space on both sides, such as no-break spaces or line ends, can
     lie within a token.  A text without the latter can be encoded word by word.
+    Tokens that the vocabulary adds, such as a mark for the end of a text, are whole tokens
+    where a text has them.  They are named by the JSON form of the vocabulary beside the rank file.
     """
 
     def __init__(self, rank_file: str):
+        self._json_file = os.path.splitext(rank_file)[0] + ".json"
+        with open(self._json_file, encoding="utf-8") as file:
+            self._added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self._any_added = re.compile("(" + "|".join(map(re.escape, self._added)) + ")") if self._added else None
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("text", pat_str=PATTERN, mergeable_ranks=ranks,
-                                         special_tokens={}).encode_ordinary
+        self._encode_fast = tiktoken.Encoding("text", pat_str=PATTERN, mergeable_ranks=ranks,
+                                              special_tokens={}).encode_ordinary
         self._words: dict[str, bytes] = {}
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self._json_file)
+
+    def _encode(self, text: str) -> list[int]:
+        if len(text) >= LONG_RUN and LONG_SPACE.search(text):
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._encode_fast(text)
+
     def ids(self, text: str) -> np.ndarray:
+        if any(token in text for token in self._added):
+            pieces = self._any_added.split(text)  # every second one is an added token
+            return np.concatenate([[self._added[piece]] if i % 2 else self._plain_ids(piece)
+                                   for i, piece in enumerate(pieces)]).astype("<u4")
+        return self._plain_ids(text)
+
+    def _plain_ids(self, text: str) -> np.ndarray:
         if "  " in text or text[-1:] == " " or text[:1] == " " or INNER_SPACE.search(text):
             return np.array(self._encode(text), "<u4")
         first, *words = text.split(" ")
@@ -128,7 +154,9 @@ def pack_documents(docs: DataFrame, rank_file: str, with_ids: bool = False) -> D
     share of all bytes in every sequence as far as their queues last.  Null
     texts count as empty and null sources as one source; repeated rows are
     packed each.  ``sequence_id`` is unique over all parts.  With ``with_ids``
-    the pieces also carry their token ids.
+    the pieces also carry their token ids.  Parts are packed side by side, so what
+    earlier parts leave a source owed is estimated from their bytes, at the part's own
+    tokens a byte.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "source")
     total = docs.agg(F.sum(utf8_size(F.col("text")) + 1)).first()[0] or 1
@@ -139,11 +167,13 @@ def pack_documents(docs: DataFrame, rank_file: str, with_ids: bool = False) -> D
     before = all_parts.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     share = F.sum("bytes").over(all_parts) / F.lit(total)
     owed = share * total * F.col("part") / parts - F.coalesce(F.sum("bytes").over(before), F.lit(0))
-    shares = by_part.select("part", "source", "bytes", share.alias("share"), owed.alias("owed"))
+    # Both sides come from ``docs``; with names of their own, neither side's columns are taken for the other's.
+    shares = by_part.select(F.col("part").alias("share_part"), F.col("source").alias("share_source"), "bytes",
+                            share.alias("share"), owed.alias("owed"))
 
     def packed(docs: pa.Table, shares: pa.Table) -> pa.Table:
         encode = encoder(rank_file).ids
-        queue = {source: i for i, source in enumerate(shares["source"].to_pylist())}
+        queue = {source: i for i, source in enumerate(shares["share_source"].to_pylist())}
         queues = np.array([queue[source] for source in docs["source"].to_pylist()])
         order = np.argsort(queues, kind="stable")
         docs, queues = docs.take(order), queues[order]
@@ -163,7 +193,7 @@ def pack_documents(docs: DataFrame, rank_file: str, with_ids: bool = False) -> D
 
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
               + ", ids array<int>" * with_ids)
-    return docs.groupBy("part").cogroup(shares.groupBy("part")).applyInArrow(packed, schema)
+    return docs.groupBy("part").cogroup(shares.groupBy("share_part")).applyInArrow(packed, schema)
 
 
 def vocabulary() -> str:

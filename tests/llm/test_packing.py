@@ -17,9 +17,7 @@ from tests.llm.samples import documents, odd_texts, prose
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    made = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_equal_the_public_tokenizer(tokenizer):
@@ -38,6 +36,23 @@ def test_ids_of_mixed_white_space(tokenizer):
         assert encoder(vocabulary()).ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_ids_of_added_tokens_and_long_white_space(tokenizer):
+    end = "<|endoftext|>"
+    texts = [end, f"a {end} b", f"a  {end}  b", f"x{end}{end}y", f"one two\n{end}\nthree", "<|endoftext|", f" {end}"]
+    texts += ["one" + " " * 1_000_000 + "two", "one\n" + "\n" * 1_000_000, f"{end}{' ' * 60_000}{end}"]
+    for text in texts:
+        assert encoder(vocabulary()).ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text[:50])
+
+
+def test_result_can_be_counted_and_narrowed(spark):
+    rows = [(i, "one two three", ["a", "b", None][i % 3]) for i in range(60)]
+    found = pack_documents(documents(spark, rows), vocabulary())
+    assert found.count() >= 60
+    assert sorted({r.doc_id for r in found.select("doc_id").collect()}) == list(range(60))
+    assert found.agg({"length": "sum"}).first()[0] == 60 * 4
+    assert found.groupBy("sequence_id").count().count() >= 1
+
+
 def test_round_trip_padding_and_shares(spark, tokenizer, monkeypatch):
     rng = random.Random(7)
     rows = [(i, prose(rng, rng.randint(1, 900)), ["a", "a", "b", None][i % 4]) for i in range(400)]
