@@ -4,14 +4,15 @@ Paragraphs earn points for their length and commas, less the more of them is
 link text, and pass half of their points on at every step up the tree.  The
 element with the most points, its siblings that look like content, and the
 article that surrounds them make the main text.  Elements that are never part
-of it, such as menus and forms, have no text in the tree.  Those that only a
-class or id calls a notice, an advert, comments or the like count less, and are
-left out unless they still outweigh the rest of the page.
+of it, such as menus and form controls, have no text in the tree.  Forms, and elements that only a
+class or id calls a notice, an advert, comments or the like, count less, and are
+left out unless they still outweigh the rest of the page, as a form around the whole page does.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -21,15 +22,15 @@ from pyspark.sql import types as T
 
 from labelscope.sources.tables import read_table
 
-DROPPED = frozenset("""nav footer aside form script style noscript template iframe svg canvas object button
-                       select textarea dialog menu title audio video map""".split())
+DROPPED = frozenset("""nav footer aside script style noscript template iframe svg canvas object button
+                       select textarea label datalist dialog menu title audio video map""".split())
 BLOCKS = frozenset("""html body main article section div header p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption
                       thead tbody tfoot tr td th blockquote pre figure figcaption address details summary hr center
-                      fieldset hgroup search""".split())
+                      form fieldset hgroup search""".split())
 HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 PEERS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
-ENDS_P = BLOCKS | frozenset("nav footer aside form menu dialog".split())
+ENDS_P = BLOCKS | frozenset("nav footer aside menu dialog".split())
 ELEMENTS = BLOCKS | DROPPED
 ROOTS = frozenset(["html", "body", "main", "article"])
 # Words in a class or id that mark what surrounds an article.
@@ -44,14 +45,16 @@ PLAIN = frozenset("""js box wrap wrapper container area section block bar inner
                      content text title form tag tags""".split())
 CONTENT = frozenset("content article post entry story main body".split())
 MENTIONED = 0.5  # weight of an element whose name has a word of clutter among others, as in "has-sidebar"
-NAMED = 0.25  # of one that is named as clutter
+NAMED = 0.25  # of one that is named as clutter, and of forms
 DISCUSSED = 0.05  # of comments, which can be much longer than the article
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar toolbar form".split())
 SIBLING_SHARE = 0.2  # of the best element's points that makes a sibling content
 
 
 def name_weight(tag: str, attrs: list) -> float:
-    """How much the text of an element counts by its class and id; 1 if they have no word of clutter."""
+    """How much the text of an element counts by its tag, class and id; 1 if they have no word of clutter."""
+    if tag == "form":
+        return NAMED
     own = {k: (v or "").lower() for k, v in attrs}
     classes, name = own.get("class", "").split(), own.get("id", "")
     if tag in ROOTS or tag in HEADINGS or not CLUTTER.search(" ".join([*classes, name])):
@@ -78,6 +81,8 @@ class PageTree(HTMLParser):
         self.tags, self.parents = ["#page"], [-1]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters of link text
         self.open, self.text = [0], []
+        self.elements = [0]  # places in ``open`` that are no hidden parts of a line
+        self.open_tags: Counter[str] = Counter()
         self.weights: dict[int, float] = {}  # of elements that a name marks as clutter
         self.linked, self.links = 0, 0
         self.dropped = 0  # place in ``open`` of the outermost dropped element
@@ -96,13 +101,19 @@ class PageTree(HTMLParser):
             self.end_block()
         self.tags.append(tag)
         self.parents.append(self.open[-1])
+        if tag in ELEMENTS:
+            self.elements.append(len(self.open))
         self.open.append(len(self.tags) - 1)
+        self.open_tags[tag] += 1
 
     def leave(self, place: int) -> None:
         seen = self.open[place:self.dropped + 1 if self.dropped else None]
         if any(self.tags[i] in BLOCKS for i in seen):
             self.end_block()
+        self.open_tags.subtract(self.tags[i] for i in self.open[place:])
         del self.open[place:]
+        while self.elements[-1] >= place:
+            self.elements.pop()
         if place <= self.dropped:
             self.dropped = 0
 
@@ -110,9 +121,7 @@ class PageTree(HTMLParser):
         """Close what the start of ``tag`` ends without an end tag."""
         for ends in (lambda t: t == "p" and tag in ENDS_P or t in HEADINGS and tag in HEADINGS,
                      lambda t: t in PEERS.get(tag, ())):
-            place = len(self.open) - 1
-            while place and self.tags[self.open[place]] not in ELEMENTS:  # hidden parts of a line
-                place -= 1
+            place = self.elements[-1]
             if place and ends(self.tags[self.open[place]]):
                 self.leave(place)
 
@@ -121,7 +130,7 @@ class PageTree(HTMLParser):
             return True
         if tag in ROOTS or tag not in BLOCKS and tag not in ("span", "a", "b", "i", "em", "strong", "label"):
             return False
-        if tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open):
+        if tag == "header" and not self.open_tags["article"] and not self.open_tags["main"]:
             return True
         own = {k: (v or "").lower() for k, v in attrs}
         return ("hidden" in own or own.get("aria-hidden") == "true" or own.get("role") in ROLES
@@ -142,17 +151,15 @@ class PageTree(HTMLParser):
             self.dropped = len(self.open) - 1
         elif tag in BLOCKS or self.dropped and (tag in DROPPED or tag == self.tags[self.open[self.dropped]]):
             self.enter(tag)
-            if attrs and not self.dropped and (weight := name_weight(tag, attrs)) < 1:
+            if (attrs or tag == "form") and not self.dropped and (weight := name_weight(tag, attrs)) < 1:
                 self.weights[self.open[-1]] = weight
         elif tag == "a" and not self.dropped:
             self.links += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for place in range(len(self.open) - 1 if tag in ELEMENTS or self.dropped else 0, 0, -1):
-            if self.tags[self.open[place]] == tag:
-                self.leave(place)
-                return
-        if tag == "a" and not self.dropped:
+        if self.open_tags[tag]:
+            self.leave(next(i for i in range(len(self.open) - 1, 0, -1) if self.tags[self.open[i]] == tag))
+        elif tag == "a" and not self.dropped:
             self.links = max(0, self.links - 1)
 
     def handle_data(self, data: str) -> None:

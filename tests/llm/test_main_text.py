@@ -1,5 +1,9 @@
 """Articles in made-up pages, with what surrounds them."""
 
+import time
+
+import pytest
+
 from labelscope.llm.main_text import main_text, with_main_text
 
 PARAGRAPHS = ["First, a paragraph with some words, and commas.", "A second one that says a little more than that.", "Short."]
@@ -37,6 +41,37 @@ def test_dropped_elements_without_an_end_tag():
     assert main_text("<article><p>a<button><div>x</button>b</article>") == "ab"
 
 
+def test_forms_around_and_beside_an_article():
+    text = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    want = "\n".join(PARAGRAPHS)
+    sign_up = "<form action=/join><p>Join us, today.</p><label>Mail</label><input name=mail><button>Go</button></form>"
+    assert main_text(f"<body><form method=post id=page><nav>Menu</nav><div>{text}</div><label>Find</label><input></form></body>") == want
+    assert main_text(f"<body><form><article>{text}<select><option>one</select></article></form><footer>us</footer></body>") == want
+    assert main_text(f"<body><article>{text}{sign_up}</article></body>") == want
+    assert main_text(f"<body><div>{text}</div>{sign_up}</body>") == want
+
+
+@pytest.mark.parametrize("piece", ["<div></p>", "</p>", "<span hidden><span><p></p>", "<div><header></header>", "<li><li hidden>x",
+                                   "<div><a>x</a></span>", "<form>", "<b hidden></i>"])
+def test_time_of_pages_with_unmatched_tags(piece):
+    started = time.process_time()
+    main_text(f"<article><p>One, two</p>{piece * 50_000}")
+    assert time.process_time() - started < 3
+
+
+def test_a_hundred_thousand_unmatched_end_tags_take_under_a_second():
+    started = time.process_time()
+    assert main_text("<div>" * 1_000 + "</p>" * 100_000 + "text, at last") == "text, at last"
+    assert time.process_time() - started < 1
+
+
+def test_no_pages_and_repeated_pages(spark):
+    rows = [(1, "<p>x y</p>")] * 2
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    assert with_main_text(pages.where("false")).collect() == []
+    assert [tuple(r) for r in with_main_text(pages).collect()] == [(*row, "x y") for row in rows]
+
+
 def test_names_alone_remove_no_content():
     text = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
     want = "\n".join(PARAGRAPHS)
