@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labelscope.llm.common import saved
 from labelscope.llm.language import held_out
 from labelscope.sources.tables import read_table
 
 SAMPLE_DOCS = 1_500  # labelled documents that are read per class, about
 DICTIONARY_BYTES = 112 << 10
-PIECE_BYTES = 2_048  # that a document gives to a dictionary at most, so that it holds many documents
+PIECE = 2_048  # characters that a document gives to a dictionary at most, so that it holds many documents
 BLOCK_BYTES = 256  # a text is compressed in blocks, so that all of it is seen next to the dictionary alone
 LEVEL = 3
 THRESHOLD = 0.3
@@ -92,18 +93,18 @@ def fit_curve(x: np.ndarray, y: np.ndarray, steps: int = 100) -> np.ndarray:
     return weights
 
 
-def dictionaries(texts: list[str]) -> tuple[bytes, ...]:
-    """Per view, pieces of ``texts``, as much as a dictionary holds."""
-    return tuple(b"\n".join(v[:PIECE_BYTES] for v in view)[-DICTIONARY_BYTES:]
-                 for view in zip(*map(views, texts)))
+def dictionaries(pieces: list[str]) -> tuple[bytes, ...]:
+    """Per view, ``pieces`` of text, as much as a dictionary holds."""
+    return tuple(b"\n".join(view)[-DICTIONARY_BYTES:] for view in zip(*map(views, pieces)))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """A model from ``text`` of ``docs`` and ``quality`` of ``labels`` (1 good, 0 bad), joined by ``doc_id``.
 
-    Rows with a null are left out.  The model is fitted on the labels with the
-    smallest hashes of their id, about ``SAMPLE_DOCS`` a class: half fill the dictionaries, half fit the curve,
-    each class weighing as much as it has documents.  Without both classes
+    Rows with a null are left out, texts that repeat within a class count once, other columns are ignored.  The model is
+    fitted on the labels with the smallest hashes of their id, about ``SAMPLE_DOCS`` a class: half of their texts fill the
+    dictionaries, each with a piece from a hashed place, and half fit the curve, as a whole and in
+    parallel tasks.  Each class weighs as much as it has documents.  Without both classes
     the score only follows their shares.
     """
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna()
@@ -114,15 +115,25 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     share = F.when(F.col("quality") == 1, min(1.0, SAMPLE_DOCS / good)).otherwise(min(1.0, SAMPLE_DOCS / bad))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * float(1 << 30)
     sample = F.broadcast(labels.where(drawn))  # a bounded number of ids
-    rows = sorted({tuple(row) for row in docs.where("text <> ''").join(sample, "doc_id")
-                   .select(F.xxhash64("text"), "text", "quality").collect()})
-    fill = {q: dictionaries([t for _, t, own in rows if own == q][::2]) for q in (0, 1)}
-    rest = {q: [t for _, t, own in rows if own == q][1::2] for q in (0, 1)}
+    texts = saved(docs.select("doc_id", "text").where("text <> ''").join(sample, "doc_id")
+                  .select(F.xxhash64("text").alias("key"), "text", "quality"))
+    place = F.pmod(F.xxhash64("key"), F.greatest(F.length("text") - PIECE + 1, F.lit(1))).cast("int") + 1
+    pieces = sorted({tuple(row) for row in texts.where("key % 2 = 0")
+                     .select("key", F.substring("text", place, F.lit(PIECE)), "quality").collect()})
+    fill = {q: dictionaries([piece for _, piece, own in pieces if own == q]) for q in (0, 1)}
     if not fill[0] or not fill[1]:
         return QualityModel((), (), (0.0, float(np.log(good / bad))), good / (good + bad))
-    x = [size_differences(rest[q], fill[1], fill[0]) for q in (0, 1)]
-    weights = fit_curve(np.concatenate(x), np.repeat([0.0, 1.0], [len(x[0]), len(x[1])]))
-    weights[-1] += np.log(good / bad) - np.log(max(len(x[1]), 1) / max(len(x[0]), 1))  # the sample has other shares
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def differences(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(size_differences(texts.tolist(), fill[1], fill[0])))
+
+    rows = sorted({(r.key, r.quality, *r.x) for r in texts.where("key % 2 <> 0")
+                   .select("key", "quality", differences("text").alias("x")).collect()})
+    found = np.array([row[1:] for row in rows]).reshape(len(rows), len(fill[0]) + 2)
+    weights = fit_curve(found[:, 1:], found[:, 0])
+    fitted = [max(1, int((found[:, 0] == q).sum())) for q in (0, 1)]
+    weights[-1] += np.log(good / bad) - np.log(fitted[1] / fitted[0])  # the sample has other shares
     return QualityModel(fill[1], fill[0], tuple(weights.tolist()), good / (good + bad))
 
 

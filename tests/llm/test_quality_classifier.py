@@ -21,3 +21,30 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert len(odd) == len(odd_texts()) and all(0 <= r.score <= 1 for r in odd)
     for known in ("quality = 1", "quality = 0", "false"):  # a class, or both, without a label
         assert 0 <= with_quality(docs, learn_quality(docs, labels.where(known))).first().score <= 1
+
+
+def junk_at_the_end(rng):
+    return prose(rng, 800) + " " + prose(rng, 3_000).replace(" ", " | ")
+
+
+def test_columns_named_like_labels_repeated_rows_and_no_rows(spark):
+    rng = random.Random(5)
+    rows = [(i, prose(rng, 60).replace(" ", " " if i % 2 else " *** "), "x", i % 2) for i in range(300)]
+    docs = spark.createDataFrame(rows + rows[:150] + [(None, None, None, None)],
+                                 "doc_id long, text string, quality string, own int")
+    labels = docs.selectExpr("doc_id", "own as quality", "text").distinct()
+    model = learn_quality(docs, labels)
+    found = with_quality(docs, model).where("text is not null")
+    assert found.where("(score >= 0.5) = (own = 1)").count() >= 0.95 * 450
+    assert with_quality(docs.where("false"), model).collect() == []
+    assert 0 <= with_quality(docs, learn_quality(docs.where("false"), labels)).first().score <= 1
+
+
+def test_learns_from_all_parts_of_a_text(spark):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 3_800) if i % 2 else junk_at_the_end(rng), i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, own int")
+    model = learn_quality(docs, docs.selectExpr("doc_id", "own as quality"))
+    probes = spark.createDataFrame([(prose(rng, 200),), (prose(rng, 200).replace(" ", " | "),)], "text string")
+    clean, junk = (r.score for r in with_quality(probes, model).collect())
+    assert clean > 0.5 > junk
