@@ -31,16 +31,21 @@ def text_columns(df: DataFrame, roles: FeatureRoles) -> list[str]:
 
 
 def quarantine(raw: DataFrame, columns: list[str], markers: dict, key: str,
-               context: tuple[str, ...] = ("received_at", "source_file")) -> DataFrame:
+               context: tuple[str, ...] = ("received_at", "source_file"), corrupt: str | None = None) -> DataFrame:
     """One row per raw record and text column whose value is not a number, marker or blank.
 
     Copies of a record give their rows again; the raw text is kept unchanged.
+    ``corrupt`` names a column that holds the text of records that could not be
+    parsed; such a record gives one row, with that text and no column.
     """
     flagged = [
         F.when(~_text_is_valid(F.col(c), markers.get(c, "?")),
                F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
         for c in columns
     ]
+    if corrupt:
+        whole = F.struct(F.lit(None).cast("string").alias("column"), F.col(corrupt).alias("value"))
+        flagged = [F.when(F.col(corrupt).isNotNull(), whole)] + [F.when(F.col(corrupt).isNull(), f) for f in flagged]
     return (raw.select(key, *context, F.explode(F.filter(F.array(*flagged), lambda s: s.isNotNull())).alias("_q"))
             .select(key, *context, F.col("_q.column").alias("column"), F.col("_q.value").alias("value")))
 
@@ -82,13 +87,24 @@ def numeric_columns(df: DataFrame, columns) -> list[str]:
     return [c for c in columns if types.get(c) in NUMERIC_TYPES]
 
 
+def content_key(columns) -> Column:
+    """An id that follows from the values of ``columns`` alone: the SHA-256 of their text, as 64 hex digits."""
+    # Grouping takes -0.0 and 0.0 for the same value, and so must the id.
+    texts = [F.coalesce(F.when(F.col(c) == 0, "0.0").otherwise(F.col(c).cast("string")), F.lit("?")) for c in columns]
+    return F.sha2(F.concat_ws("\x1f", *texts), 256)
+
+
 def distinct_records(df: DataFrame, roles: FeatureRoles, by: list[str] = ()) -> DataFrame:
     """One row per distinct combination of the clinical values (missing equals missing).
 
-    The key of the combination is its smallest key; other columns are ignored.
+    The key of the combination is its smallest key, or follows from the values
+    where records have none; other columns are ignored.
     One shuffle on the clinical values; exact copies collapse map-side first.
     """
     by = list(by)
+    if not roles.keyed:
+        return (df.select(*by, *roles.clinical).distinct()
+                .select(*by, content_key(roles.clinical).alias(roles.key), *roles.clinical))
     return (df.groupBy(*by, *roles.clinical)
             .agg(F.min(roles.key).alias(roles.key))
             .select(*by, roles.key, *roles.clinical))
@@ -157,7 +173,8 @@ class Preparation:
         self.by = list(by)
         self.text_columns = text_columns(raw, roles)
         valid = valid_records(raw, self.text_columns, roles.markers)
-        marked = mark_missing(valid.select(*self.by, roles.key, *roles.clinical), roles, self.text_columns)
+        key = [roles.key] if roles.keyed else []
+        marked = mark_missing(valid.select(*self.by, *key, *roles.clinical), roles, self.text_columns)
         self.deduplicated = distinct_records(marked, roles, self.by)
         if checkpoint and checkpoint_configured(raw.sparkSession):
             # Fitting the modes and applying them both read the deduplicated

@@ -17,6 +17,8 @@ from labelscope.operators.prepare import Preparation, missing_summary, outcome_s
 from labelscope.operators.scale import fold_scaler_stats, scaler_stats, standardize
 from labelscope.operators.split import holdout_split, stratified_kfold
 from labelscope.roles import FeatureRoles, descriptions_frame, roles_from_catalog
+from labelscope.session import scratch_path
+from labelscope.sources.published import publish
 from labelscope.sources.tables import read_table
 
 KEY = "exam_id"
@@ -65,16 +67,29 @@ def exam_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return descriptions_frame(spark, exam_roles(spark, data_dir))
 
 
-def run_intake(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Batch intake job: write the quarantine and the prepared table as Parquet.
+def write_prepared_exams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The prepared exams, published as table ``prepared``.
 
-    Returns the paths written.  ``out_dir`` is a shared folder; each table is
-    written in overwrite mode, so a rerun after a failure replaces partial output.
+    This and the next two jobs add a version to the published tables below
+    ``out_dir``, by default a new folder below the checkpoint root, and return the table as
+    written.
     """
-    paths = {"quarantine": f"{out_dir}/exam_quarantine", "prepared": f"{out_dir}/prepared_exams"}
-    exam_quarantine(spark, data_dir).write.mode("overwrite").parquet(paths["quarantine"])
-    prepared_exams(spark, data_dir).write.mode("overwrite").parquet(paths["prepared"])
-    return paths
+    version = publish(spark, out_dir or scratch_path(spark, "prepared_exams"), {"prepared": prepared_exams(spark, data_dir)})
+    return version.table(spark, "prepared")
+
+
+def write_exam_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The quarantine of :func:`exam_quarantine`, published as table ``quarantine``."""
+    version = publish(spark, out_dir or scratch_path(spark, "exam_quarantine"), {"quarantine": exam_quarantine(spark, data_dir)})
+    return version.table(spark, "quarantine")
+
+
+def write_encoded_exams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The design table, published as ``encoded`` with the fitted ``levels`` that later records are encoded by."""
+    encoded, encoder = encode_exams(prepared_exams(spark, data_dir), exam_roles(spark, data_dir))
+    version = publish(spark, out_dir or scratch_path(spark, "encoded_exams"),
+                      {"encoded": encoded, "levels": encoder.to_frame(spark)})
+    return version.table(spark, "encoded")
 
 
 DEFAULT_SEED = 10

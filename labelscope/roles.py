@@ -16,7 +16,9 @@ class FeatureRoles:
     ``categorical`` split them.  ``outcome`` is the raw outcome column and
     ``label`` the binary label derived from it.  ``markers`` maps a column to
     its textual missing-value marker.  ``filled`` lists the columns whose missing
-    values are filled with the mode; by default all numeric ones.
+    values are filled with the mode; by default all numeric ones.  Where records
+    arrive without a key, ``keyed`` is false, and ``key`` names the column that
+    identifies a record by its own values.
     """
 
     key: str
@@ -28,6 +30,7 @@ class FeatureRoles:
     markers: dict = field(default_factory=dict)
     descriptions: dict = field(default_factory=dict)
     filled: tuple[str, ...] | None = None
+    keyed: bool = True
 
     def __post_init__(self):
         if not self.features:
@@ -79,7 +82,7 @@ def roles_from_catalog(catalog: DataFrame, key: str = "exam_id", label: str = "d
 
 def check_roles(df: DataFrame, roles: FeatureRoles) -> None:
     """Fail unless every role column exists in the table."""
-    missing = [c for c in (roles.key,) + roles.clinical if c not in df.columns]
+    missing = [c for c in ((roles.key,) if roles.keyed else ()) + roles.clinical if c not in df.columns]
     if missing:
         raise ValueError(f"columns named by the roles are absent from the table: {missing}")
 
