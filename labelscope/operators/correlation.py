@@ -4,39 +4,24 @@ Results are (feature_a, feature_b, corr) for every ordered pair, diagonal
 included.  Each unordered pair is computed once and mirrored, so the matrix is
 exactly symmetric; the diagonal of a non-constant column is exactly 1 and a
 constant column gives NULL.
-
-Kendall's tau-b needs, per pair of columns, S = concordant minus discordant
-row pairs.  Rows are first reduced to joint counts (pair, x, y, w).  Each
-column is cut into range buckets at row quantiles (equal values share a
-bucket), and
-
-    S = S(grid) + sum S(x stripe) + sum S(y stripe) - sum S(cell)
-
-where S(grid) counts the row pairs that differ in both buckets from the small
-grid of bucket counts, a stripe holds the points of one x (or y) bucket and a
-cell those of one (x, y) bucket pair.  Every term is a weighted S over one
-bounded group of points, computed by ``applyInPandas``.  The approximate
-matrix keeps only S(grid), with exact tie counts; its error is bounded by the
-share of untied row pairs that fall in one bucket.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscope.operators.ordered import prefix_sums
+from labelscope.operators.kendall import kendall_table
+from labelscope.operators.ranks import ranked_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-KENDALL_BUCKETS = 256
-PACK = 32
-
 
 def _pairs(columns: list) -> list:
     return [(i, j) for i in range(len(columns)) for j in range(i + 1, len(columns))]
@@ -57,196 +42,58 @@ def _mirror(spark: SparkSession, columns: list, values: dict, constant: set) ->
     return spark.createDataFrame(rows, "feature_a string, feature_b string, corr double")
 
 
-def pearson_matrix(df: DataFrame, columns: list) -> DataFrame:
-    """Sample covariance over the product of sample standard deviations, all pairs in one aggregate."""
-    cols = [F.col(c).cast("double").alias(c) for c in columns]
-    src = df.select(*cols)
-    aggs = [F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(columns)]
-    aggs += [F.covar_samp(columns[i], columns[j]).alias(f"c{i}_{j}") for i, j in _pairs(columns)]
-    row = src.agg(*aggs).first()  # one row of sums: a bounded result
-    return _from_moments(df.sparkSession, columns, row)
-
-
-def _from_moments(spark, columns, row) -> DataFrame:
-    std = [row[f"s{i}"] for i in range(len(columns))]
-    constant = {c for c, s in zip(columns, std) if s is None or s == 0}
-    values = {}
-    for i, j in _pairs(columns):
-        cov = row[f"c{i}_{j}"]
-        if cov is not None and std[i] and std[j]:
-            values[(i, j)] = max(-1.0, min(1.0, cov / (std[i] * std[j])))
-    return _mirror(spark, columns, values, constant)
-
+def products(df: DataFrame, columns: list, centres: list) -> np.ndarray:
+    """Sums of products over all rows, columns less their ``centres``: (3, column, column).
 
-def mid_ranks(df: DataFrame, columns: list) -> DataFrame:
-    """(feature, value, rank): the mean of the 1-based ranks each distinct value spans."""
-    long = (df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-            .unpivot([], list(columns), "feature", "value").filter(F.col("value").isNotNull()))
-    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("t"))
-    before = prefix_sums(counts, ["feature"], "value", ["t"])
-    return before.select("feature", "value", (F.col("before_t") + (F.col("t") + 1) / 2.0).alias("rank"))
-
-
-BROADCAST_RANKS = 1_000_000
-
-
-def spearman_matrix(df: DataFrame, columns: list) -> DataFrame:
-    """Pearson correlation of mid-rank columns.
-
-    The rank table holds one row per distinct value of each column.  It is
-    computed once and kept; when it is small (counted against
-    ``BROADCAST_RANKS``) every column looks its ranks up by a broadcast join,
-    otherwise by a shuffled join.
+    The first layer counts the rows in which both columns have a value, the second adds up the first column over
+    those rows, the third the products.  Tasks multiply blocks of rows; Spark adds up what they find.
     """
-    ranks = mid_ranks(df, columns).persist()
-    try:
-        small = ranks.count() <= BROADCAST_RANKS
-        ranked = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-        for c in columns:
-            lookup = ranks.filter(F.col("feature") == c).select(F.col("value").alias(c), F.col("rank").alias(f"_r_{c}"))
-            ranked = ranked.join(F.broadcast(lookup) if small else lookup, c, "left")
-        ranked = ranked.select(*[F.col(f"_r_{c}").alias(c) for c in columns])
-        return pearson_matrix(ranked, columns)
-    finally:
-        ranks.unpersist()
+    width, centre = len(columns), np.array(centres)
 
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((3, width, width))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float) - centre
+            known = ~np.isnan(x)
+            x, known = np.where(known, x, 0.0), known.astype(float)
+            found += np.stack([known.T @ known, x.T @ known, x.T @ x])
+        yield pa.RecordBatch.from_pydict({"slot": np.arange(found.size), "amount": found.ravel()})
 
-# ---------------------------------------------------------------------------
-# Kendall tau-b.
+    sums = (df.select(*[F.col(c).cast("double") for c in columns]).mapInArrow(partial, "slot long, amount double")
+            .groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow())
+    found = np.zeros(3 * width * width)
+    found[sums["slot"].to_numpy()] = sums["amount"].to_numpy()
+    return found.reshape(3, width, width)
 
-def weighted_s(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> float:
-    """Sum over point pairs of w_i * w_j * sign(x_i - x_j) * sign(y_i - y_j), each pair once.
 
-    Points are taken in x order; a running histogram over y ranks gives, for
-    each point, the weight of earlier-x points below and above its y.  Points
-    with equal x are queried before any of them is added, so they pair as ties.
-    """
-    if len(x) < 2:
-        return 0.0
-    order = np.lexsort((y, x))
-    x, y, w = x[order], y[order], w[order].astype(np.float64)
-    ranks = np.unique(y, return_inverse=True)[1]
-    hist = np.zeros(ranks.max() + 1)
-    starts = np.flatnonzero(np.r_[True, x[1:] != x[:-1]])
-    ends = np.r_[starts[1:], len(x)]
-    total, s = 0.0, 0.0
-    for a, b in zip(starts, ends):
-        if total > 0:
-            cum = np.cumsum(hist)
-            r = ranks[a:b]
-            below = np.where(r > 0, cum[np.maximum(r - 1, 0)], 0.0)
-            above = total - cum[r]
-            s += float(np.dot(w[a:b], below - above))
-        np.add.at(hist, ranks[a:b], w[a:b])
-        total += float(w[a:b].sum())
-    return s
-
-
-def _s_groups(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sum of weighted S over the point groups ``g`` packed into one call."""
-    total = 0.0
-    for _, grp in pdf.groupby("g", sort=False):
-        total += weighted_s(grp["x"].to_numpy(), grp["y"].to_numpy(), grp["w"].to_numpy())
-    return pd.DataFrame({"pair": [int(pdf["pair"].iloc[0])], "kind": [pdf["kind"].iloc[0]], "s": [total]})
-
-
-def column_buckets(df: DataFrame, columns: list, buckets: int = KENDALL_BUCKETS) -> tuple[dict, set]:
-    """Row-quantile bucket bounds of every column (at most ``buckets - 1`` doubles each) and
-    the columns with fewer than two distinct values, from one aggregate."""
-    probs = [i / buckets for i in range(1, buckets)]
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [F.percentile_approx(v, probs, 100_000).alias(f"q{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
-    bounds = {c: sorted(set(row[f"q{i}"] or [])) for i, c in enumerate(columns)}
-    constant = {c for i, c in enumerate(columns) if row[f"lo{i}"] is None or row[f"lo{i}"] == row[f"hi{i}"]}
-    return bounds, constant
-
-
-def joint_counts(df: DataFrame, columns: list, bounds: dict) -> DataFrame:
-    """(pair, x, y, bx, by, w) for every pair of columns; rows missing either value are skipped.
-
-    Every row is expanded into one point per column pair inside the scan and
-    counted with a map-side partial aggregation, so the shuffle carries the
-    distinct points per task, not the expanded rows.
-    """
-    pairs = _pairs(columns)
-
-    def bucket(c):
-        v = F.col(c).cast("double")
-        return F.size(F.filter(F.array(*[F.lit(b) for b in bounds[c]]), lambda b: b < v)) if bounds[c] else F.lit(0)
-
-    # Values and buckets are computed once per column, then paired.
-    src = df.select(*[F.col(c).cast("double").alias(f"_v{i}") for i, c in enumerate(columns)],
-                    *[bucket(c).alias(f"_b{i}") for i, c in enumerate(columns)])
-    points = F.array(*[F.struct(F.lit(k).alias("pair"), F.col(f"_v{i}").alias("x"), F.col(f"_v{j}").alias("y"),
-                                F.col(f"_b{i}").alias("bx"), F.col(f"_b{j}").alias("by"))
-                       for k, (i, j) in enumerate(pairs)])
-    exploded = src.select(F.explode(points).alias("p")).select("p.*")
-    return (exploded.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-            .groupBy("pair", "x", "y", "bx", "by").agg(F.count(F.lit(1)).cast("double").alias("w")))
-
-
-def _tie_terms(joint: DataFrame) -> DataFrame:
-    """(pair, n, tx, ty): rows and tied row pairs in x and in y, per column pair."""
-    tx = joint.groupBy("pair", "x").agg(F.sum("w").alias("c")).groupBy("pair").agg(
-        F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("tx"), F.sum("c").alias("n"))
-    ty = joint.groupBy("pair", "y").agg(F.sum("w").alias("c")).groupBy("pair").agg(
-        F.sum(F.col("c") * (F.col("c") - 1) / 2).alias("ty"))
-    return tx.join(ty, "pair")
+def pearson_matrix(df: DataFrame, columns: list) -> DataFrame:
+    """Sample covariance over the product of sample standard deviations; rows that lack a value are skipped."""
+    value = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in columns}
+    row = df.agg(*[f(value[c]) for c in columns for f in (F.avg, F.min, F.max)]).first()
+    constant = {c for i, c in enumerate(columns) if row[3 * i + 1] is None or row[3 * i + 1] == row[3 * i + 2]}
+    n, sums, squares = products(df, columns, [row[3 * i] or 0.0 for i in range(len(columns))])
+    with np.errstate(invalid="ignore", divide="ignore"):
+        covariance = (squares - sums * sums.T / n) / (n - 1)
+        spread = np.sqrt(np.diag(covariance))
+        corr = np.clip(covariance / np.outer(spread, spread), -1.0, 1.0)
+    values = {(i, j): float(corr[i, j]) for i, j in _pairs(columns) if n[i, j] > 1 and np.isfinite(corr[i, j])}
+    return _mirror(df.sparkSession, columns, values, constant)
 
 
-def _kendall(df: DataFrame, columns: list, exact: bool, buckets: int) -> DataFrame:
-    spark = df.sparkSession
-    bounds, constant = column_buckets(df, columns, buckets)
-    joint = joint_counts(df, columns, bounds).persist()
-    try:
-        grid = (joint.groupBy("pair", "bx", "by").agg(F.sum("w").alias("w"))
-                .select("pair", F.lit("grid").alias("kind"), F.lit(0).alias("g"),
-                        F.col("bx").cast("double").alias("x"), F.col("by").cast("double").alias("y"), "w"))
-        parts = [grid]
-        if exact:
-            parts += [
-                joint.select("pair", F.lit("xstripe").alias("kind"), F.col("bx").alias("g"), "x", "y", "w"),
-                joint.select("pair", F.lit("ystripe").alias("kind"), F.col("by").alias("g"), "x", "y", "w"),
-                joint.select("pair", F.lit("cell").alias("kind"), (F.col("bx") * (buckets + 1) + F.col("by")).alias("g"),
-                             "x", "y", "w"),
-            ]
-        # Stripes and cells are small; PACK of them share one call, keyed by bucket range.
-        pack = F.when(F.col("kind") == "cell", F.floor(F.col("g") / ((buckets + 1) * PACK))).otherwise(
-            F.floor(F.col("g") / PACK))
-        points = parts[0]
-        for p in parts[1:]:
-            points = points.unionByName(p)
-        if not exact:
-            pack = F.lit(0)
-        terms = (points.withColumn("chunk", pack).groupBy("pair", "kind", "chunk")
-                 .applyInPandas(_s_groups, "pair long, kind string, s double"))
-        sign = F.when(F.col("kind") == "cell", F.lit(-1.0)).otherwise(F.lit(1.0))
-        s_pair = terms.groupBy("pair").agg(F.sum(sign * F.col("s")).alias("s"))
-        rows = s_pair.join(_tie_terms(joint), "pair").collect()  # one row per column pair
-    finally:
-        joint.unpersist()
-    pairs = _pairs(columns)
-    values = {}
-    for r in rows:
-        n = r.n
-        p = n * (n - 1) / 2.0
-        den = (p - r.tx) * (p - r.ty)
-        if den > 0:
-            values[pairs[r.pair]] = max(-1.0, min(1.0, r.s / float(np.sqrt(den))))
-    return _mirror(spark, columns, values, constant)
+def spearman_matrix(df: DataFrame, columns: list) -> DataFrame:
+    """Pearson correlation of mid-rank columns."""
+    ranked = ranked_rows(df, columns)
+    return pearson_matrix(ranked.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(columns)]), columns)
 
 
-def kendall_matrix(df: DataFrame, columns: list, buckets: int = KENDALL_BUCKETS) -> DataFrame:
+def kendall_matrix(df: DataFrame, columns: list, buckets: int | None = None) -> DataFrame:
     """Exact Kendall tau-b for every pair of columns."""
-    return _kendall(df, columns, exact=True, buckets=buckets)
+    return kendall_table(df, columns, buckets=buckets).select("feature_a", "feature_b", "corr")
 
 
-def kendall_matrix_approx(df: DataFrame, columns: list, buckets: int = 1024) -> DataFrame:
+def kendall_matrix_approx(df: DataFrame, columns: list, buckets: int | None = None) -> DataFrame:
     """Kendall tau-b from bucket counts only: exact ties, concordance of pairs in different buckets."""
-    return _kendall(df, columns, exact=False, buckets=buckets)
+    return kendall_table(df, columns, exact=False, buckets=buckets).select("feature_a", "feature_b", "corr")
 
 
 def mask_correlations(matrix: DataFrame, columns: list, source: dict) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labelscope.operators import correlation, profile
 from labelscope.operators.hypothesis import crosstab as crosstab_counts
+from labelscope.operators.kendall import kendall_table
 from labelscope.plans import exams
 
 
@@ -173,6 +175,14 @@ def kendall_matrix_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.kendall_matrix_approx(prepared, _matrix_columns(roles))
 
 
+def kendall_matrix_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Kendall matrix of every sending site's exams, each site prepared on its own."""
+    roles = exams.exam_roles(spark, data_dir)
+    prepared = exams.exam_preparation(spark, data_dir, by_site=True).prepared
+    found = kendall_table(prepared, _matrix_columns(roles), by="site_key")
+    return found.select(F.col("by").alias("site"), "feature_a", "feature_b", "n", "corr")
+
+
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked Kendall matrix of the encoded exams: the data behind the correlation heatmap."""
     roles = exams.exam_roles(spark, data_dir)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
-from labelscope.operators.correlation import kendall_matrix, kendall_matrix_approx, mask_correlations, weighted_s
+from labelscope.operators.correlation import kendall_matrix, kendall_matrix_approx, mask_correlations
+from labelscope.operators.kendall import kendall_table, pair_scores
 
 
 def _tau_b(x, y):
@@ -22,13 +25,26 @@ def _tau_b(x, y):
     return None if den <= 0 else s / np.sqrt(den)
 
 
-def test_weighted_s_equals_pairs():
+def test_scores_equal_all_pairs_within_groups():
     rng = np.random.RandomState(1)
-    x = rng.randint(0, 5, 60).astype(float)
-    y = rng.randint(0, 4, 60).astype(float)
-    w = np.ones(60)
-    s = (np.sign(x[:, None] - x[None, :]) * np.sign(y[:, None] - y[None, :])).sum() / 2
-    assert weighted_s(x, y, w) == s
+    x, y, w, g = (np.sort(rng.randint(0, 4, 80)) if k == 3 else rng.randint(0, 6, 80) for k in range(4))
+    both = np.sign(x[:, None] - x) * np.sign(y[:, None] - y) * w[:, None] * w * (g[:, None] == g)
+    s = pair_scores(g, x, y, w)
+    for group in range(4):
+        assert s[g == group].sum() == both[g == group].sum() / 2
+
+
+def test_time_of_scores_grows_as_n_log_n():
+    def seconds(n):
+        rng = np.random.RandomState(2)
+        x, y, ones = rng.permutation(n), rng.permutation(n), np.ones(n, np.int64)
+        best = np.inf
+        for _ in range(3):
+            started = time.process_time()
+            pair_scores(np.zeros(n, np.int64), x, y, ones)
+            best = min(best, time.process_time() - started)
+        return best
+    assert seconds(320_000) < 3 * 16 * seconds(20_000)  # a quadratic count takes 256 times as long
 
 
 def _made_up(spark, n=600):
@@ -69,6 +85,29 @@ def test_approx_kendall_bound_and_shape(spark):
             assert v == 1.0
 
 
+def test_approx_kendall_with_more_values_than_buckets(spark):
+    rng = np.random.RandomState(6)
+    x = rng.randn(3_000)
+    cols = {"x": x, "y": x + rng.randn(3_000), "z": (x > 0.5).astype(float)}
+    df = spark.createDataFrame([tuple(map(float, row)) for row in zip(*cols.values())], "x double, y double, z double")
+    errors = [abs(r.corr - _tau_b(cols[r.feature_a], cols[r.feature_b])) for r in kendall_matrix_approx(df, list(cols), 256).collect()]
+    assert 0 < max(errors) <= 0.01
+
+
+def test_kendall_by_group(spark):
+    df, cols = _made_up(spark)
+    site = np.array(["s", "t", "s"] * 200)
+    frame = df.rdd.zipWithIndex().map(lambda r: (str(site[r[1]]), *r[0])).toDF("site string, a double, b double, c double, k double, d double")
+    frame = frame.union(spark.createDataFrame([("one", 1.0, 2.0, None, None, 3.0)], frame.schema))
+    found = kendall_table(frame, list(cols), by="site").collect()
+    assert len(found) == 3 * 25
+    for r in found:
+        own = site == r.by
+        want = _tau_b(cols[r.feature_a][own], cols[r.feature_b][own]) if own.any() else None
+        assert r.n == max(1, own.sum()) and (r.corr is None if want is None else r.corr == pytest.approx(want, abs=1e-12))
+    assert kendall_table(frame.where("false"), list(cols), by="site").count() == 0
+
+
 def test_mask(spark):
     df = spark.createDataFrame([("y", "cp_1", 0.3), ("cp_4", "cp_1", 0.5), ("cp_1", "y", 0.3), ("y", "y", 1.0)],
                                "feature_a string, feature_b string, corr double")
