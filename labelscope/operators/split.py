@@ -1,11 +1,12 @@
 """Reproducible holdout and cross-validation splits.
 
-Every row gets a position in the order of a seeded hash of its key, so
-membership depends on the key and the seed, not on row order or partitioning.
-Rows that share a key are told apart by a hash of all their columns.  Positions are computed without a
-global sort: the hash's top bits cut the rows into buckets, the rows of one
-bucket are numbered by a window over that bucket only, and each bucket's
-offset comes from a small table of bucket counts.
+Rows have an order by a seeded hash of their key, so membership depends on the
+key and the seed, not on row order or partitioning.  Rows that share a key are
+told apart by a hash of all their columns.  A split needs only the hashes at which it cuts
+that order: counting rows by the first digits of their hash tells where a cut
+lies, and a second count of the rows there, by the next digits, where
+exactly.  So rows are compared with a few cuts where they are; the table is never
+sorted or shuffled.
 """
 
 from __future__ import annotations
@@ -15,28 +16,73 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HASH_BUCKETS_BITS = 12
+DIGITS = 3  # hexadecimal digits that each count goes on by
+LENGTH = 31
+END = "~"  # comes after all digits
 
 
-def key_hash(key: Column, seed: int) -> Column:
-    """First 15 hex digits of md5('<seed>:<key>') as a non-negative BIGINT (60 bits)."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+def hash_text(key: str, seed: int, columns: list[str]) -> Column:
+    """Hexadecimal digits by which rows are ordered: 15 of md5('<seed>:<key>'), then 16 of a hash of all ``columns``."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(key).cast("string"), F.lit(""))))
+    return F.concat(F.substring(digest, 1, 15), F.lower(F.lpad(F.hex(F.xxhash64(*columns)), 16, "0")))
 
 
-def hash_positions(df: DataFrame, key: str, seed: int, by: list[str] = (),
-                   bucket_bits: int = HASH_BUCKETS_BITS) -> DataFrame:
-    """Add ``_pos``: the 0-based position of each row within its ``by`` group in (hash, key) order."""
-    by = list(by)
-    h = df.withColumn("_h", key_hash(F.col(key), seed)).withColumn("_b", F.shiftright(F.col("_h"), 60 - bucket_bits))
-    counts = h.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_nb"))
-    offsets = counts.select(*by, "_b", F.coalesce(F.sum("_nb").over(
-        Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    inner = Window.partitionBy(*by, "_b").orderBy("_h", key, F.xxhash64(*df.columns))
-    # The offsets table has at most (groups x 2^bucket_bits) rows.
-    return (h.join(F.broadcast(offsets), by + ["_b"], "inner")
-            .withColumn("_pos", F.col("_off") + F.row_number().over(inner) - 1)
-            .select(*df.columns, "_pos"))
+def find_cuts(rows: DataFrame, by: list[str], wanted: dict[tuple, list[int]]) -> dict[tuple, list[tuple[str, int]]]:
+    """Per group, where its order by column ``_hash`` has to be cut to leave each wanted number of rows before the cut.
+
+    A cut is a hash, and how many of the rows with exactly that hash still
+    come before it: more than none only where equal rows are parted.
+    """
+    found = {(group, i): [END, 0] for group, sizes in wanted.items() for i in range(len(sizes))}
+    open_cuts = {(group, i): ("", 0) for group, i in found}  # digits that are known, rows before them
+    for length in range(DIGITS, LENGTH + DIGITS, DIGITS):
+        if not open_cuts:
+            break
+        known = sorted({digits for digits, _ in open_cuts.values()})
+        near = rows.where(F.substring("_hash", 1, length - DIGITS).isin(known))
+        counts: dict[tuple, list] = {}
+        # At most 4,096 counts for each cut.
+        for row in near.groupBy(*by, F.substring("_hash", 1, length).alias("_digits")).count().collect():
+            counts.setdefault(tuple(row[c] for c in by), []).append((row["_digits"], row["count"]))
+        still = {}
+        for (group, i), (digits, before) in open_cuts.items():
+            for next_digits, n in sorted(c for c in counts.get(group, []) if c[0].startswith(digits)):
+                if before + n > wanted[group][i]:
+                    found[group, i] = [next_digits, wanted[group][i] - before]
+                    if wanted[group][i] > before:
+                        still[group, i] = next_digits, before
+                    break
+                before += n
+        open_cuts = still
+    return {group: [tuple(found[group, i]) for i in range(len(sizes))] for group, sizes in wanted.items()}
+
+
+def cut_parts(df: DataFrame, key: str, seed: int, by: list[str], wanted: dict[tuple, list[int]]) -> DataFrame:
+    """Add ``_part``: how many of its group's cuts a row lies behind.
+
+    ``wanted`` has the sizes before each cut for every group, a bounded number of them.
+    """
+    rows = df.withColumn("_hash", hash_text(key, seed, df.columns)).withColumn("_equal", F.lit(0))
+    cuts = find_cuts(rows, by, wanted)
+    torn = [text for own in cuts.values() for text, rest in own if rest]
+    if torn:
+        equal = Window.partitionBy(*by, "_hash").orderBy("_hash")
+        rows = rows.where(~F.col("_hash").isin(torn)).unionByName(
+            rows.where(F.col("_hash").isin(torn)).withColumn("_equal", F.row_number().over(equal)))
+    part = F.lit(0)
+    for group, own in cuts.items():
+        behind = sum((F.when((F.col("_hash") > text) | F.col("_hash").startswith(text) & (F.col("_equal") > rest)
+                             if rest else F.col("_hash") >= text, 1).otherwise(0) for text, rest in own), F.lit(0))
+        here = F.lit(True)
+        for c, value in zip(by, group):
+            here = here & F.col(c).eqNullSafe(F.lit(value))
+        part = F.when(here, behind).otherwise(part)
+    return rows.withColumn("_part", part).select(*df.columns, "_part")
+
+
+def group_sizes(df: DataFrame, by: list[str]) -> dict[tuple, int]:
+    """Rows per value of ``by``: labels or folds, of which there are few."""
+    return {tuple(row[c] for c in by): row["_n"] for row in df.groupBy(*by).agg(F.count("*").alias("_n")).collect()}
 
 
 def holdout_split(df: DataFrame, key: str, label: str, seed: int, test_fraction: float = 0.2,
@@ -46,18 +92,10 @@ def holdout_split(df: DataFrame, key: str, label: str, seed: int, test_fraction:
     With ``stratify`` the test rows of each class differ from test_fraction
     times the class size by less than one, and the total is unchanged.
     """
-    if not stratify:
-        n = df.count()
-        cut = math.ceil(round(test_fraction * n, 9))
-        pos = hash_positions(df, key, seed)
-        return pos.withColumn("dataset", F.when(F.col("_pos") < cut, "test").otherwise("train")).drop("_pos")
-    sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = stratified_quotas(sizes, test_fraction)
-    pos = hash_positions(df, key, seed, by=[label])
-    cut = F.lit(None).cast("long")
-    for cls, q in quotas.items():
-        cut = F.when(F.col(label).eqNullSafe(F.lit(cls)), F.lit(q)).otherwise(cut)
-    return pos.withColumn("dataset", F.when(F.col("_pos") < cut, "test").otherwise("train")).drop("_pos")
+    by = [label] if stratify else []
+    quotas = stratified_quotas(group_sizes(df, by), test_fraction)
+    parts = cut_parts(df, key, seed, by, {group: [n] for group, n in quotas.items()})
+    return parts.withColumn("dataset", F.when(F.col("_part") == 0, "test").otherwise("train")).drop("_part")
 
 
 def stratified_quotas(sizes: dict, fraction: float) -> dict:
@@ -75,5 +113,6 @@ def stratified_quotas(sizes: dict, fraction: float) -> dict:
 
 def stratified_kfold(df: DataFrame, key: str, label: str, seed: int, k: int = 4) -> DataFrame:
     """Add ``fold`` in 0..k-1; within each class, fold sizes differ by at most one."""
-    pos = hash_positions(df, key, seed, by=[label])
-    return pos.withColumn("fold", (F.col("_pos") % k).cast("int")).drop("_pos")
+    sizes = group_sizes(df, [label])
+    parts = cut_parts(df, key, seed, [label], {group: [i * n // k for i in range(1, k)] for group, n in sizes.items()})
+    return parts.withColumnRenamed("_part", "fold")

@@ -272,6 +272,9 @@ STANDARDIZED_EXAMS_SQL = (
     + " FROM enc, st")
 
 _HASH = "CAST(('0x' || substr(md5('10:' || CAST(exam_id AS VARCHAR)), 1, 15)) AS BIGINT)"
+# The quarter of its class in which a row lies in hash order.
+_POSITION = f"row_number() OVER (PARTITION BY disease ORDER BY {_HASH}, exam_id) - 1"
+_FOLD = " + ".join(f"CAST({_POSITION} >= {i} * count(*) OVER (PARTITION BY disease) // 4 AS INTEGER)" for i in (1, 2, 3))
 
 HOLDOUT_SPLIT_SQL = f"""
 WITH prepared AS ({PREPARED_EXAMS_SQL}),
@@ -293,13 +296,12 @@ SELECT exam_id, disease, CASE WHEN p < q THEN 'test' ELSE 'train' END AS dataset
 STRATIFIED_KFOLD_SQL = f"""
 WITH prepared AS ({PREPARED_EXAMS_SQL})
 SELECT exam_id, disease,
-       CAST((row_number() OVER (PARTITION BY disease ORDER BY {_HASH}, exam_id) - 1) % 4 AS INTEGER) AS fold
+       {_FOLD} AS fold
 FROM prepared"""
 
 FOLD_STANDARDIZE_SQL = f"""
 WITH enc AS ({ENCODED_EXAMS_SQL}),
-folds AS (SELECT exam_id, CAST((row_number() OVER (PARTITION BY disease ORDER BY {_HASH}, exam_id) - 1) % 4 AS INTEGER) AS fold
-          FROM enc),
+folds AS (SELECT exam_id, {_FOLD} AS fold FROM enc),
 long AS (UNPIVOT (SELECT enc.exam_id, fold, {', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in _DESIGN)}
                   FROM enc JOIN folds USING (exam_id)) ON {', '.join(_DESIGN)} INTO NAME feature VALUE x),
 train AS (SELECT k.k AS fold, feature, x FROM long, range(0, 4) k(k) WHERE long.fold <> k.k)

@@ -41,3 +41,19 @@ def test_kfold_balance_and_partitioning(spark):
         assert len(counts) == 4 and max(counts) - min(counts) <= 1
     g = stratified_kfold(df.repartition(5), "k", "y", 10, 4)
     assert sorted(f.collect()) == sorted(g.collect())
+
+
+def test_sizes_with_equal_rows_and_few_rows(spark):
+    for rows in ([(1, 0)] * 50, [(i // 5, i % 2) for i in range(103)], [(None, None)] * 3 + [(1, 0)] * 7, [(1, 1)], []):
+        df = spark.createDataFrame(rows, "k long, y int")
+        test = holdout_split(df, "k", "y", 10).where("dataset = 'test'")
+        assert test.count() == math.ceil(round(0.2 * len(rows), 9))
+        folds = stratified_kfold(df, "k", "y", 10, 4).groupBy("y", "fold").count().collect()
+        for label in {r.y for r in folds}:
+            sizes = [r["count"] for r in folds if r.y == label]
+            assert max(sizes) - min(sizes + [0] * (len(sizes) < 4)) <= 1
+
+
+def test_rows_stay_where_they_are(spark):
+    split = holdout_split(_cases(spark), "k", "y", 10, stratify=True)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
