@@ -11,7 +11,7 @@ number_text_pattern = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 def strip_blanks(c: Column) -> Column:
     """Remove surrounding white space (blanks, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(" \t\n\v\f\r"))
 
 
 def nan_to_null(c: Column) -> Column:
