@@ -41,7 +41,7 @@ def run_fold_means_stream(spark: SparkSession, source: str, out_dir: str, checkp
     reader = spark.readStream.schema(FOLD_RESULTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = start_update_stream(running_means(reader.parquet(source)), out_dir, checkpoint_dir)
+    query = start_update_stream(running_means(reader.parquet(source)), out_dir, checkpoint_dir, KEYS)
     query.awaitTermination()
     return current_means(spark, out_dir)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labelscope.session import scratch_path
 from labelscope.sources.tables import HEART_EXAMS, stream_source
-from labelscope.streaming.upserts import read_current, start_update_stream
+from labelscope.streaming.upserts import COMPACT_EVERY, read_current, start_update_stream
 
 KEY = "exam_id"
 
@@ -30,7 +30,7 @@ def first_received(records: DataFrame) -> DataFrame:
 
 
 def run_intake_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process every record file available under ``source`` and return the deduplicated table.
 
     Restarting with the same ``out_dir`` and ``checkpoint_dir`` resumes after
@@ -40,7 +40,7 @@ def run_intake_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(source)
-    query = start_update_stream(first_received(records), out_dir, checkpoint_dir)
+    query = start_update_stream(first_received(records), out_dir, checkpoint_dir, [KEY], compact_every=compact_every)
     query.awaitTermination()
     return current_intake(spark, out_dir)
 
