@@ -110,7 +110,7 @@ def distinct_records(df: DataFrame, roles: FeatureRoles, by: list[str] = ()) ->
             .select(*by, roles.key, *roles.clinical))
 
 
-def column_modes(df: DataFrame, columns: list[str], by: list[str] = ()) -> DataFrame:
+def counted_modes(df: DataFrame, columns: list[str], by: list[str] = ()) -> DataFrame:
     """(by..., feature, mode, n_rows, n_missing): most frequent non-missing value, smallest on a tie.
 
     Counting runs on (feature, value) pairs after a map-side partial count, so
@@ -127,6 +127,40 @@ def column_modes(df: DataFrame, columns: list[str], by: list[str] = ()) -> DataF
                  F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_missing")))
 
 
+FREQUENT_SHARE = 0.01  # the summary of a column names every value that more rows than this share have
+MODES = "feature string, mode double, n_rows long, n_missing long"
+
+
+def column_modes(df: DataFrame, columns: list[str], by: list[str] = ()) -> DataFrame:
+    """:func:`counted_modes` without a shuffle of the distinct values, where a column has a frequent one.
+
+    A summary of bounded size names the values that can be frequent, and only those are
+    counted.  If the best of them has more than twice the share that the summary may miss, no other
+    value comes near it, and those that tie with it were counted as well.  Columns without such a
+    value are counted in full, as are all columns within groups.
+    """
+    if by or not columns:
+        return counted_modes(df, columns, by)
+    zero = F.lit(0.0)  # the summary tells -0.0 from 0.0
+    values = df.select(*[F.when(F.col(c) == 0, zero).otherwise(F.col(c).cast("double")).alias(c) for c in columns])
+    named = values.freqItems(list(columns), FREQUENT_SHARE).first()
+    # A hundred candidates a column at most.  As text they reach Spark in one call, not one each.
+    counted = [f"struct({i} AS place, CASE WHEN `{c}` IN ({', '.join(f'{v!r}D' for v in items if v is not None) or 'NULL'}) "
+               f"THEN `{c}` END AS candidate, `{c}` IS NULL AS missing)" for i, (c, items) in enumerate(zip(columns, named))]
+    counts = values.select(F.expr(f"inline(array({', '.join(counted)}))")).groupBy("place", "candidate", "missing").count().collect()
+    found, rest = [], []
+    for i, c in enumerate(columns):
+        own = [r for r in counts if r.place == i]
+        n_rows, n_missing = sum(r["count"] for r in own), sum(r["count"] for r in own if r.missing)
+        best = max(((r["count"], -r.candidate) for r in own if r.candidate is not None), default=(0, 0.0))
+        if best[0] > 2 * FREQUENT_SHARE * n_rows:
+            found.append((c, -best[1] + 0.0, n_rows, n_missing))
+        elif n_rows:
+            rest.append(c)
+    modes = df.sparkSession.createDataFrame(found, MODES)
+    return modes.unionByName(counted_modes(df, rest)) if rest else modes
+
+
 def impute_modes(df: DataFrame, modes: DataFrame, columns: list[str], by: list[str] = ()) -> DataFrame:
     """Fill missing values of ``columns`` with the mode of their group.
 
