@@ -10,12 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelscope.session import checkpoint_root
 
 # A word is a run of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 CELL_BATCH_ROWS = 10_000
-FREQUENT = 1_000  # a key is frequent if one in so many rows has it
 
 
 def word_count(text: Column) -> Column:
@@ -28,12 +26,6 @@ def utf8_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the cluster's shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def meeting_cells(rows: DataFrame, key: str, identity: Column, limit: int) -> DataFrame:
     """``rows`` with a column ``cell``, such that any two rows of a key meet in a cell of bounded size.
 
@@ -65,21 +57,6 @@ def whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held, ignore_index=True)
 
 
-def joined_by_key(rows: DataFrame, values: DataFrame, key: str, n: str) -> DataFrame:
-    """``rows`` with the columns of ``values``, which has one row per ``key`` and in ``n`` how many rows share it.
-
-    At most 1,000 keys can each have over a thousandth of the rows.  The values
-    of those are broadcast, so no task receives all rows of a frequent key.
-    Null is a key like any other.  Both inputs are read more than once.
-    """
-    least = (values.agg(F.sum(n)).first()[0] or 0) / FREQUENT
-    values = values.withColumnRenamed(key, "_key")
-    frequent = F.broadcast(values.where(F.col(n) > least))
-    same = F.col(key).eqNullSafe(F.col("_key"))
-    others = rows.join(frequent, same, "left_anti").join(values.where(F.col(n) <= least), same)
-    return rows.join(frequent, same).unionByName(others).drop("_key")
-
-
 def whole_vectors(rows: DataFrame, column: str, scale: int, shift: int = 0) -> DataFrame:
     """``rows`` whose ``column`` holds only finite numbers x, with ``vector``: every ``floor(scale * x) + shift``."""
     finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

@@ -13,7 +13,9 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscope.llm.common import joined_by_key, saved, utf8_size
+from labelscope.llm.common import utf8_size
+from labelscope.operators.lookup import looked_up
+from labelscope.session import saved
 from labelscope.sources.tables import read_table
 
 ROUND_BITS = 3  # runs whose numbers differ in so many last bits meet in a round
@@ -58,7 +60,7 @@ def exact_duplicates(docs: DataFrame, largest: bool = False) -> DataFrame:
         F.struct((known if largest else ~known).alias("rank"), "doc_id", F.monotonically_increasing_id().alias("row")).alias("member"),
         F.spark_partition_id().alias("run")))
     groups = saved(merged_runs(rows, largest))
-    return joined_by_key(rows.drop("run"), groups, "digest", "group_size").select(
+    return looked_up(rows.drop("run"), groups, ["digest"], "group_size").select(
         "doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size",
         (F.col("member.row") == F.col("keeper.row")).alias("kept"), F.lower(F.hex("digest.sha256")).alias("text_sha256"))
 

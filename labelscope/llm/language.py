@@ -4,7 +4,7 @@ Every language has a suffix automaton of a sample of its text.  A document is
 cut greedily into the longest phrases that occur in the sample; the language
 whose sample needs the fewest phrases for the text's length wins.
 
-The automata are small dense tables, so many texts are parsed at once with
+The automata are small tables over each language's own letters, so many texts are parsed at once with
 NumPy, one character of each per step.
 """
 
@@ -27,6 +27,7 @@ SAMPLE_CHARS = 16_000  # characters of them that make the language's automaton
 SEGMENT = 512  # a text is parsed in segments of this length side by side; a phrase ends with its segment
 BLOCK_CHARS = 1_000_000  # texts are parsed together up to about this length
 FLAG = np.uint32(1 << 31)  # of a step that had to start a new phrase
+DENSE_CELLS = 1 << 22  # an automaton of more states times letters is kept as a sorted list of its transitions
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -63,35 +64,62 @@ def plain_letters(text: str) -> str:
     return " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
 
 
+class Moves:
+    """The transitions of one language's automaton.
+
+    States are numbered in steps of the number of symbols, so that state plus symbol is a
+    transition's key.  ``own`` turns the numbers of all letters into symbols: 0 for what is no letter, the last
+    one for letters that the language's sample lacks.
+    """
+
+    def __init__(self, sample: str, number: dict[str, int]):
+        letters = sorted(set(sample) | {" "})  # a space is the first
+        symbol = {c: i for i, c in enumerate(letters)}
+        self.symbols = len(letters) + 1
+        self.own = np.full(len(number) + 1, self.symbols - 1, np.uint32)
+        self.own[[number[c] for c in letters]] = np.arange(len(letters))
+        moves = suffix_automaton([symbol[c] for c in sample])
+        keys = np.array([state * self.symbols + c for state, step in enumerate(moves) for c in step], np.uint32)
+        targets = np.array([target * self.symbols for step in moves for target in step.values()], np.uint32)
+        start = np.zeros(self.symbols, np.uint32)  # where a new phrase goes on, by its first symbol
+        start[keys[:len(moves[0])]] = targets[:len(moves[0])]
+        self.start = start | FLAG
+        self.table = None
+        if len(moves) * self.symbols <= DENSE_CELLS:
+            self.table = np.tile(self.start, len(moves))
+            self.table[keys] = targets
+        else:
+            order = np.argsort(keys)
+            self.keys, self.targets = keys[order], targets[order]
+
+    def step(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The next states; flagged where the phrase ends before the symbol."""
+        key = state + symbol
+        if self.table is not None:
+            return self.table[key]
+        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[place] == key, self.targets[place], self.start[symbol])
+
+
 class Parser:
     """Counts the phrases of texts against a sample per language."""
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [lang for lang, _ in samples]
-        letters = sorted({c for _, text in samples for c in text} | {" "})
-        letters.remove(" ")
-        self.symbols = len(letters) + 2  # 0 for all that is no letter, the last for letters in no sample
-        number = {c: i + 1 for i, c in enumerate(letters)} | {" ": 0}
-        self.code = np.zeros(0x110000, np.uint16)
+        letters = sorted({c for _, text in samples for c in text} - {" "})
+        number = {c: i for i, c in enumerate([" ", *letters])}  # 0 for all that is no letter, the last for letters in no sample
+        self.code = np.zeros(0x110000, np.uint32)
         for point in range(0x110000):
             c = chr(point)
             if c.isalpha():
-                self.code[point] = number.get(c.lower(), self.symbols - 1)
-        self.tables = [self._table(suffix_automaton([number[c] for c in text])) for _, text in samples]
-
-    def _table(self, moves) -> np.ndarray:
-        """Next state times the number of symbols; flagged where the phrase ends before the symbol."""
-        table = np.zeros((len(moves), self.symbols), np.uint32)
-        for state, step in enumerate(moves):
-            table[state, list(step)] = np.fromiter(step.values(), np.uint32, len(step)) * self.symbols
-        start = table[0].copy()
-        return np.where(table == 0, start | FLAG, table).astype(np.uint32).ravel()
+                self.code[point] = number.get(c.lower(), len(number))
+        self.moves = [Moves(text, number) for _, text in samples]
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases per text (rows) and language (columns), and the texts' parsed lengths."""
         coded = [self.code[np.frombuffer(t.encode("utf-32-le", "surrogatepass"), "<u4")] for t in texts]
         owner = np.repeat(np.arange(len(texts)), [len(c) for c in coded])
-        codes = np.concatenate(coded) if coded else np.zeros(0, np.uint16)
+        codes = np.concatenate(coded) if coded else np.zeros(0, np.uint32)
         keep = codes > 0  # of a run without letters, only the first character counts
         keep[1:] |= (codes[:-1] > 0) & (owner[1:] == owner[:-1])
         codes, owner = codes[keep], owner[keep]
@@ -104,14 +132,15 @@ class Parser:
         order = np.argsort(-size, kind="stable")
         text, start, size = text[order], start[order], size[order]
         live = np.searchsorted(-size, -np.arange(SEGMENT), side="left")  # segments with a character at each step
-        counts = np.zeros((len(texts), len(self.tables)))
-        for column, table in enumerate(self.tables):
+        counts = np.zeros((len(texts), len(self.moves)))
+        for column, moves in enumerate(self.moves):
+            symbols = moves.own[codes]
             state, ends = np.zeros(len(text), np.uint32), np.ones(len(text), np.uint32)
             for step in range(SEGMENT):
                 n = live[step]
                 if not n:
                     break
-                move = table[state[:n] + codes[start[:n] + step]]
+                move = moves.step(state[:n], symbols[start[:n] + step])
                 ends[:n] += move >> np.uint32(31)
                 state[:n] = move & ~FLAG
             counts[:, column] = np.bincount(text, ends, minlength=len(texts))

@@ -19,7 +19,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelscope.llm.common import saved, utf8_size, word_count
+from labelscope.llm.common import utf8_size, word_count
+from labelscope.session import saved
 from labelscope.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelscope.llm.common import meeting_cells, saved, whole_cells
+from labelscope.llm.common import meeting_cells, whole_cells
+from labelscope.session import saved
 from labelscope.sources.tables import read_table
 
 LENGTH = 200  # bytes of the shortest repeat
@@ -219,8 +220,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Repeated rows are copies of each other.  A character that loses part of its
     bytes is left out of the new text, but the hash is that of all kept bytes.
     """
-    docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("row", F.xxhash64("doc_id", "text"))
-    parts = (repeated_starts(docs.select("row", "text"), length).groupBy("row")
+    docs = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_text_row", F.xxhash64("doc_id", "text"))
+    parts = (repeated_starts(docs.select(F.col("_text_row").alias("row"), "text"), length).groupBy("row")
              .agg(F.collect_set(F.struct("first", "last")).alias("_starts")).withColumnRenamed("row", "_row"))
     fields = [("text", T.StringType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType()),
               ("kept_sha256", T.StringType())]
@@ -240,8 +241,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         hashlib.sha256(rest).hexdigest()))
         return pd.DataFrame(out, columns=[name for name, _ in fields])
 
-    joined = docs.join(parts, docs["row"] == parts["_row"], "left").withColumn("_c", cut.asNondeterministic()("text", "_starts"))
-    return joined.withColumns({name: F.col(f"_c.{name}") for name, _ in fields}).drop("_c", "_starts", "_row", "row")
+    joined = docs.join(parts, docs["_text_row"] == parts["_row"], "left").withColumn("_c", cut.asNondeterministic()("text", "_starts"))
+    return joined.withColumns({name: F.col(f"_c.{name}") for name, _ in fields}).drop("_c", "_starts", "_row", "_text_row")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

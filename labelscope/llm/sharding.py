@@ -14,11 +14,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelscope.llm.common import saved, utf8_size, word_count
+from labelscope.llm.common import utf8_size, word_count
+from labelscope.session import saved
 from labelscope.sources.tables import read_table
 
 BUCKETS_PER_SHARD = 1_024
-LARGEST = 0.25  # a bucket above this part of a shard is cut into pieces by document
+LARGEST = 0.25  # a bucket above this part of a shard is cut into pieces
 ROW_OVERHEAD = 8
 
 
@@ -45,12 +46,12 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
 
     ``size`` is the UTF-8 length plus 8 bytes of overhead.  Slots count from 0
     without gaps.  Null texts count as empty.  Equal texts share a shard unless
-    their bucket exceeds a quarter of a shard; then its rows are spread by id.
+    they fill more than a quarter of one; then they are spread by id.
     """
     text = F.coalesce("text", F.lit(""))
     rows = saved(docs.select(
         "doc_id", (utf8_size(F.col("text")) + ROW_OVERHEAD).alias("size"), word_count(F.col("text")).alias("words"),
-        F.crc32(text).alias("text_crc32"),
+        F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("group"),
         F.pmod(F.xxhash64(text), F.lit(shards * BUCKETS_PER_SHARD)).cast("int").alias("bucket")))
     measures = (F.sum("size"), F.sum("words"), F.count("*"))
     sums = rows.groupBy("bucket").agg(*measures).collect()
@@ -60,8 +61,15 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     largest = (sizes / np.maximum(sizes.sum(axis=0), 1)).max(axis=1) * shards
     pieces = [(row[0], math.ceil(part / LARGEST)) for row, part in zip(sums, largest)]
     pieces = docs.sparkSession.createDataFrame(pieces, "bucket int, pieces int")
-    rows = (rows.join(F.broadcast(pieces), "bucket")
-            .withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int")).drop("pieces"))
+    rows = rows.join(F.broadcast(pieces), "bucket")
+    limits = [LARGEST * total / shards for total in sizes.sum(axis=0).tolist()]
+    sized = rows.where("pieces > 1").groupBy("group").agg(*[m.alias(name) for m, name in zip(measures, "abc")])
+    # Only so many groups can each fill a quarter of a shard.
+    torn = F.broadcast(sized.where(" or ".join(f"{name} > {limit!r}D" for name, limit in zip("abc", limits)))
+                       .select("group", F.lit(True).alias("torn")))
+    together = F.when(F.col("torn"), F.xxhash64("doc_id")).otherwise(F.xxhash64("group"))
+    rows = saved(rows.join(torn, "group", "left").withColumn("piece", F.pmod(together, F.col("pieces")).cast("int"))
+                 .drop("pieces", "torn", "group"))
 
     sums = sorted(rows.groupBy("bucket", "piece").agg(*measures).collect())
     chosen = place(np.array([row[2:] for row in sums], float), shards)

@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labelscope.llm.common import meeting_cells, saved, whole_cells
+from labelscope.llm.common import meeting_cells, whole_cells
 from labelscope.llm.components import connected_components
+from labelscope.session import saved
 from labelscope.sources.tables import read_table
 
 PARTS = ((0, 21), (21, 21), (42, 22))  # first bit and width

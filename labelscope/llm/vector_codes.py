@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelscope.llm.common import as_matrix, joined_by_key, saved, slot_sums, vector_width, whole_vectors
+from labelscope.llm.common import as_matrix, slot_sums, vector_width, whole_vectors
+from labelscope.operators.lookup import looked_up
+from labelscope.session import saved
 from labelscope.sources.tables import read_table
 
 PARTS, ENTRIES, ROUNDS = 16, 64, 2
@@ -206,5 +208,5 @@ def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     two_digits = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
     coded = saved(coded.select("vec_id", "label", two_digits.alias("code"), "error"))
     by_label = saved(coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n")))
-    return joined_by_key(coded, by_label, "label", "n").select(
+    return looked_up(coded, by_label, ["label"], "n").select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

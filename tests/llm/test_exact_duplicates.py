@@ -7,8 +7,8 @@ from collections import defaultdict
 
 import pytest
 
-from labelscope.llm import common
 from labelscope.llm.exact_duplicates import exact_duplicates
+from labelscope.operators import lookup
 from tests.llm.samples import documents, odd_texts, prose
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -25,7 +25,7 @@ def plain(rows, best):
 @pytest.mark.parametrize("largest", [False, True])
 @pytest.mark.parametrize("partitions", [1, 40])
 def test_equals_a_plain_grouping(spark, monkeypatch, largest, partitions):
-    monkeypatch.setattr(common, "FREQUENT", 5)
+    monkeypatch.setattr(lookup, "FREQUENT", 5)
     rng = random.Random(13)
     texts = [prose(rng, 5) for _ in range(60)]
     rows = [(i, rng.choice(texts), "a") for i in range(300)] + [(400 + i, "Common Ä text", None) for i in range(200)]

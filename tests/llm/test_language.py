@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+
+from labelscope.llm import language
 from labelscope.llm.language import SAMPLE_CHARS, Parser, learn_languages, plain_letters, with_language
 from tests.llm.samples import odd_texts
 
@@ -28,6 +31,21 @@ def test_phrases_equal_a_plain_parse():
             assert count == phrases
 
 
+def test_many_letters_fit_in_memory_and_parse_alike(monkeypatch):
+    rng = random.Random(4)
+    letters = {f"l{i}": [chr(c) for c in range(first, first + n)] for i, (first, n) in enumerate(
+        [(0x4E00, 4_000), (0x5E00, 5_000), (0xAC00, 3_000)] + [(0x61, 26)] * 7)}
+    samples = tuple((lang, "".join(rng.choices(own, k=SAMPLE_CHARS))) for lang, own in letters.items())
+    texts = ["".join(rng.choices(own, k=300)) for own in letters.values()]
+    dense = [Parser(samples[i:i + 1]).phrases(texts)[0][:, 0].tolist() for i in (3, 9)]
+    found = Parser(samples)
+    held = found.code.nbytes + sum(a.nbytes for m in found.moves for a in vars(m).values() if isinstance(a, np.ndarray))
+    assert held < 150 << 20
+    assert [row.argmin() for row in found.phrases(texts)[0][:3]] == [0, 1, 2]
+    monkeypatch.setattr(language, "DENSE_CELLS", 0)
+    assert [Parser(samples[i:i + 1]).phrases(texts)[0][:, 0].tolist() for i in (3, 9)] == dense
+
+
 def test_held_out_accuracy_and_odd_texts(spark):
     rng = random.Random(3)
     rows = [(i, invented(rng, lang, rng.randint(6, 90)), lang) for i, lang in enumerate(list(SYLLABLES) * 80)]

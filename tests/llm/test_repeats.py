@@ -83,3 +83,8 @@ def test_repeated_rows_and_no_rows(spark):
     found = without_repeats(documents(spark, [(1, text, "a"), (1, text, "a"), (None, text[:80] + "?", None)]), LENGTH).collect()
     assert sorted((r.doc_id or 0, r.text, r.size) for r in found) == [(0, "?", 7), (1, "", 7), (1, "", 7)]
     assert without_repeats(documents(spark, []), LENGTH).count() == 0
+
+
+def test_a_column_named_row_stays(spark):
+    docs = documents(spark, [(1, "short", "a")]).withColumnRenamed("source", "row")
+    assert without_repeats(docs, LENGTH).select("doc_id", "text", "row", "size").first() == (1, "short", "a", 7)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+from labelscope.llm import sharding
 from labelscope.llm.sharding import shard_documents
 from tests.llm.samples import documents, odd_texts, prose
 
@@ -29,3 +30,17 @@ def test_balanced_gapless_and_repeatable(spark):
 
 def test_no_rows(spark):
     assert shard_documents(documents(spark, []), 4).count() == 0
+
+
+def test_only_groups_that_are_too_large_are_torn(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "BUCKETS_PER_SHARD", 1)  # so that small groups share a bucket with the large one
+    rows = [(i, "the same long text " * 5, "a") for i in range(600)] + [(1_000 + i, f"text {i % 40}", "b") for i in range(400)]
+    placed = defaultdict(set)
+    sizes = Counter()
+    texts = {r[0]: r[1] for r in rows}
+    for r in shard_documents(documents(spark, rows), 4).collect():
+        placed[texts[r.doc_id]].add(r.shard)
+        sizes[r.shard] += r.size
+    assert len(placed.pop("the same long text " * 5)) > 1
+    assert all(len(shards) == 1 for shards in placed.values())
+    assert max(sizes.values()) < 1.3 * min(sizes.values())
