@@ -28,6 +28,8 @@ BUDGET, MOST = 1.5, 2.0  # words of the mixture as a part of all words; most use
 BUCKETS = 256  # finest blocks of a source
 BLOCKS = 1_024  # blocks of all sources together, about
 LEVELS = 4  # of the splitting tree: 2**LEVELS shards
+TOGETHER = 256  # sources whose blocks are dealt in one row
+SLICE_SHIFT = 50  # bits of a key below its slice: 2**14 slices
 BROADCAST_ROWS = 100_000
 SLICE_BYTES = 8 << 20  # of a shard that are shuffled together, about
 
@@ -81,15 +83,23 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, chance: Column)
     return _let(odds, pick)
 
 
-def split_quotas(quotas: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """``shard`` and ``quotas`` of every leaf; ``quotas`` has one row, an array of block counts by source."""
-    nodes = quotas.select(F.lit(0).alias("shard"), "quotas")
+def _total(values) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a + x)
+
+
+def split_quotas(groups: DataFrame, levels: int) -> DataFrame:
+    """``shard``, ``member`` and ``quota``: how many blocks of each member every leaf of a splitting tree gets.
+
+    A row of ``groups`` has a ``group``, its ``members`` with their ``quotas`` of blocks, and the ``sizes`` of its leaves, which
+    add up to the same number.  Each group has a tree of its own.
+    """
+    nodes = groups.select("group", "members", "sizes", F.lit(0).alias("shard"), "quotas")
     for level in range(levels):
-        blocks = F.aggregate("quotas", F.lit(0).cast("long"), lambda a, q: a + q)
-        chance = lambda done: (F.pmod(F.xxhash64(F.lit(level), F.col("shard"), F.size(done)), F.lit(1 << 53))
+        half = 1 << levels - level - 1  # leaves on each side
+        drawn = _total(F.slice("sizes", F.col("shard") * 2 * half + 1, F.lit(half)))
+        chance = lambda done: (F.pmod(F.xxhash64(F.lit(level), F.col("group"), F.col("shard"), F.size(done)), F.lit(1 << 53))
                                / float(1 << 53))
-        start = F.struct(blocks.alias("total"), F.floor((blocks + F.pmod("shard", F.lit(2))) / 2).alias("drawn"),
-                         F.array().cast("array<long>").alias("left"))
+        start = F.struct(_total("quotas").alias("total"), drawn.alias("drawn"), F.array().cast("array<long>").alias("left"))
 
         def draw(a, quota):
             return _let(hypergeometric(a["total"], quota, a["drawn"], chance(a["left"])), lambda n: F.struct(
@@ -100,8 +110,32 @@ def split_quotas(quotas: DataFrame, levels: int = LEVELS) -> DataFrame:
         rest = F.zip_with("quotas", "left", lambda q, n: q - n)
         halves = F.array(F.struct((F.col("shard") * 2).alias("shard"), F.col("left").alias("quotas")),
                          F.struct((F.col("shard") * 2 + 1).alias("shard"), rest.alias("quotas")))
-        nodes = saved(nodes.select(F.explode(halves).alias("n")).select("n.*"))
-    return nodes
+        nodes = saved(nodes.select("group", "members", "sizes", F.explode(halves).alias("n"))
+                      .select("group", "members", "sizes", "n.*"))
+    dealt = F.explode(F.arrays_zip(F.col("members").alias("member"), F.col("quotas").alias("quota")))
+    return nodes.select("shard", dealt.alias("d")).select("shard", "d.member", "d.quota")
+
+
+def deal_quotas(quotas: DataFrame, levels: int = LEVELS, together: int = TOGETHER) -> DataFrame:
+    """``shard``, ``member`` and ``quota`` for the ``quota`` of blocks of every source ``number``; shards get equally many blocks.
+
+    Blocks are first dealt to groups of sources and then within each group.  That is the same law as
+    dealing them to all sources at once, but no row lists more than one group.
+    """
+    def listed(rows, member):
+        return rows.agg(F.sort_array(F.collect_list(F.struct(F.col(member).cast("long").alias("member"), "quota"))).alias("own"))
+
+    group = F.floor(F.col("number") / together)
+    groups = saved(listed(quotas.groupBy(group.alias("group")), "number")
+                   .select("group", F.col("own.member").alias("members"), F.col("own.quota").alias("quotas")))
+    leaves = 1 << levels
+    even = F.transform(F.sequence(F.lit(1), F.lit(leaves)), lambda i: (
+        F.floor(i * _total("quotas") / leaves) - F.floor((i - 1) * _total("quotas") / leaves)))
+    every = listed(groups.select("group", _total("quotas").alias("quota")), "group").select(
+        F.lit(-1).cast("long").alias("group"), F.col("own.member").alias("members"), F.col("own.quota").alias("quotas"))
+    sizes = split_quotas(every.withColumn("sizes", even), levels).groupBy(F.col("member").alias("group")).agg(
+        F.sort_array(F.collect_list(F.struct("shard", "quota"))).alias("own")).select("group", F.col("own.quota").alias("sizes"))
+    return split_quotas(groups.join(sizes, "group"), levels)
 
 
 def mix_documents(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
@@ -134,14 +168,9 @@ def mix_documents(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
     stream = saved(stream)
 
     # The tree deals counts; each shard then takes the next range of a source's permuted blocks.
-    quotas = stream.groupBy("number").agg(F.count("*").alias("quota"))
-    listed = F.sort_array(F.collect_list(F.struct("number", "quota")))
-    shards = split_quotas(quotas.agg(listed.alias("q")).select(F.col("q.quota").alias("quotas")), levels)
-    numbers = quotas.withColumn("at", F.row_number().over(Window.orderBy("number")) - 1)
-    ranges = shards.select("shard", F.posexplode("quotas").alias("at", "quota"))
-    upto = F.sum("quota").over(Window.partitionBy("at").orderBy("shard"))
-    ranges = (ranges.withColumn("end", upto).groupBy("at")
-              .agg(F.sort_array(F.collect_list("end")).alias("ends")).join(numbers, "at").select("number", "ends"))
+    upto = F.sum("quota").over(Window.partitionBy("member").orderBy("shard"))
+    ranges = (deal_quotas(stream.groupBy("number").agg(F.count("*").alias("quota")), levels).withColumn("end", upto)
+              .groupBy(F.col("member").alias("number")).agg(F.sort_array(F.collect_list("end")).alias("ends")))
     stream = stream.join(ranges, "number").withColumn(
         "shard", F.size(F.filter("ends", lambda end: end <= F.col("place"))))
 
@@ -149,11 +178,18 @@ def mix_documents(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
     part = stream.where("words > room").join(buckets.select("number", "_source", "block", "_in"), ["number", "block"])
     inside = docs.select("source", "_bucket", "_key", "size").join(
         part.select("number", "_source", "_in", "room"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_in")))
-    by_key = Window.partitionBy("number").orderBy("_key")
-    cuts = (inside.groupBy("number", "room", "_key").agg(F.sum("size").alias("words"), F.count("*").alias("rows"))
-            .withColumn("left", F.col("room") - F.sum("words").over(by_key) + F.col("words"))
-            .where("left > 0 and words >= left")
-            .select("number", F.col("_key").alias("cut_key"), F.floor(F.col("left") / F.col("rows")).alias("cut_words")))
+    inside = saved(inside.groupBy("number", "room", F.shiftright("_key", SLICE_SHIFT).alias("slice"), "_key")
+                   .agg(F.sum("size").alias("words"), F.count("*").alias("rows")))
+
+    def reached(rows, order):  # where a source's room ends, and what is left of it there
+        before = F.sum("words").over(Window.partitionBy("number").orderBy(order)) - F.col("words")
+        return rows.withColumn("left", F.col("room") - before).where("left > 0 and words >= left")
+
+    # First among slices of the keys, so that only the keys of one slice are sorted.
+    ends = reached(inside.groupBy("number", "room", "slice").agg(F.sum("words").alias("words")), "slice")
+    last = inside.drop("room").join(ends.select("number", "slice", F.col("left").alias("room")), ["number", "slice"])
+    cuts = reached(last, "_key").select("number", F.col("_key").alias("cut_key"),
+                                        F.floor(F.col("left") / F.col("rows")).alias("cut_words"))
 
     uses = stream.groupBy("number", "block").agg(F.sort_array(F.collect_list(
         F.struct("turn", "shard", (F.col("words") > F.col("room")).alias("cut")))).alias("plan"))

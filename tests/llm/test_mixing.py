@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from labelscope.llm.mixing import mix_documents, mixed_corpus, split_quotas
+from labelscope.llm.mixing import deal_quotas, mix_documents, mixed_corpus
 from tests.llm.samples import documents, odd_texts, prose
 
 
@@ -46,12 +46,17 @@ def test_mixture_meets_its_targets(spark):
 
 
 def test_tree_deals_all_quotas(spark):
-    quotas = [40, 1, 0, 300, 9]
-    leaves = split_quotas(spark.createDataFrame([(quotas,)], "quotas array<long>")).collect()
-    assert len(leaves) == 16 and [sum(column) for column in zip(*(r.quotas for r in leaves))] == quotas
-    totals = [sum(r.quotas) for r in leaves]
-    assert max(totals) - min(totals) <= 2
-    assert len({r.quotas[3] for r in leaves}) > 1  # drawn, not cut evenly
+    quotas = {1: 40, 2: 1, 4: 300, 5: 9, 9: 60}
+    frame = spark.createDataFrame(list(quotas.items()), "number int, quota long")
+    for together in (256, 2):  # all sources in one group, and in several
+        dealt = deal_quotas(frame, 4, together).collect()
+        by_source, by_shard = Counter(), Counter()
+        for r in dealt:
+            by_source[r.member] += r.quota
+            by_shard[r.shard] += r.quota
+        assert by_source == quotas and len(dealt) == 16 * len(quotas) and min(r.quota for r in dealt) >= 0
+        assert len(by_shard) == 16 and max(by_shard.values()) - min(by_shard.values()) <= 1
+        assert len({r.quota for r in dealt if r.member == 4}) > 2  # drawn, not cut evenly
 
 
 def test_no_rows(spark):
