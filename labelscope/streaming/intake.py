@@ -1,8 +1,9 @@
 """Continuous intake of exam records: the first received record of every exam.
 
-Records arrive as files in receipt order.  The stream keeps, per exam, the
-record with the smallest received_at seen so far (state: one row per exam,
-held in the state store and checkpointed), so late or re-sent records never
+Records arrive as files in receipt order.  Every micro-batch adds the first
+record of each of its exams to the table, and of an exam in several batches
+the one with the smallest received_at counts.  So the table is all the state
+there is, late or re-sent records never
 displace the first one and no record is dropped for lateness.  Whatever the
 micro-batch sizes or restarts, the current table equals the batch rule
 applied to every record received.
@@ -21,11 +22,10 @@ KEY = "exam_id"
 
 
 def first_received(records: DataFrame) -> DataFrame:
-    """Per exam, the record with the smallest received_at (works on batch and streaming frames)."""
+    """Per exam, the record with the smallest received_at."""
     cols = [c for c in records.columns if c != KEY]
-    best = (records.groupBy(KEY)
-            .agg(F.min_by(F.struct(*cols), F.struct("received_at", *[c for c in cols if c != "received_at"]))
-                 .alias("_first")))
+    # Records compare by their first field, and by the others only where that is equal.
+    best = records.groupBy(KEY).agg(F.min(F.struct("received_at", *[c for c in cols if c != "received_at"])).alias("_first"))
     return best.select(KEY, *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
@@ -40,14 +40,14 @@ def run_intake_stream(spark: SparkSession, source: str, out_dir: str, checkpoint
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(source)
-    query = start_update_stream(first_received(records), out_dir, checkpoint_dir, [KEY], compact_every=compact_every)
+    query = start_update_stream(records, out_dir, checkpoint_dir, [KEY], compact_every=compact_every, rule=first_received)
     query.awaitTermination()
     return current_intake(spark, out_dir)
 
 
 def current_intake(spark: SparkSession, out_dir: str) -> DataFrame:
     cols = [f.name for f in HEART_EXAMS.fields]
-    return read_current(spark, out_dir, [KEY], HEART_EXAMS).select(*cols)
+    return read_current(spark, out_dir, [KEY], HEART_EXAMS, first_received).select(*cols)
 
 
 def stream_dedup_exams(spark: SparkSession, data_dir: str) -> DataFrame:

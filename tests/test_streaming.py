@@ -40,6 +40,13 @@ def test_intake_restart_equals_batch(spark, small):
     assert [v.details for v in versions(spark, f"{work}/out")] == [{"batch_id": i} for i in range(4)]
 
 
+def test_intake_holds_no_exams_in_memory(spark, small):
+    """The table is all the state there is: what a batch needs doesn't grow with the exams received before."""
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    intake.run_intake_stream(spark, f"{small}/heart_exams.parquet*", f"{work}/out", f"{work}/ckpt")
+    assert os.path.exists(f"{work}/ckpt/commits") and not os.path.exists(f"{work}/ckpt/state")
+
+
 @pytest.mark.parametrize("stopped_in", ["up_to", "batch_id"])
 def test_restart_while_a_version_is_written(spark, small, monkeypatch, stopped_in):
     """A job that stops while it writes a snapshot or a batch goes on without loss or repetition."""
