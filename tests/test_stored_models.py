@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from labelscope.operators import blocks
@@ -110,3 +112,12 @@ def test_blocks_are_bounded_and_rows_stay(spark, monkeypatch):
     assert len(found) == 3 and max(len(b.y) for part in found for b in part) == 100
     rows = sorted((x, y, g) for part in found for b in part for x, y, g in zip(b.X[:, 1], b.y, b.g))
     assert rows == [(i, i % 2, i % 3) for i in range(1_000)]
+
+
+def test_kept_columns_are_small_and_exact():
+    values = np.resize([-0.731, 1.367, np.nan], 30_000)  # such as a scaled indicator, with missing values
+    different, codes = blocks.packed(pa.array(values))
+    np.testing.assert_array_equal(different[codes], values)
+    assert codes.nbytes + different.nbytes < values.nbytes / 7
+    kept, codes = blocks.packed(pa.array(np.arange(70_000.0)))
+    assert codes is None and len(kept) == 70_000
