@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
+from labelscope.operators.prepare import Preparation
 from labelscope.plans.record_files import import_records
 from labelscope.roles import FeatureRoles
 
@@ -39,3 +41,11 @@ def test_rows_ids_and_quarantine(spark, tmp_path):
     assert {r.record_id: tuple(r)[1:] for r in again.collect()} == rows and again.count() == len(rows)
     fewer = _imported(spark, tmp_path / "c", GOOD[:1] + GOOD[-1:], 1).table(spark, "prepared")
     assert {r.record_id for r in fewer.collect()} <= rows.keys()
+
+
+def test_records_are_made_distinct_once(spark):
+    """Fill values and the prepared table both come from kept records, which aren't shuffled again."""
+    # Made-up records for the test.
+    raw = spark.createDataFrame([(63.0, 1.0, "0", 0.0), (63.0, 1.0, " 0 ", 0.0)], "age double, kind double, vessels string, grade double")
+    prep = Preparation(raw, replace(ROLES, keyed=False))
+    assert prep.prepared.count() == 1 and prep.prepared.inputFiles()
