@@ -4,6 +4,9 @@ The training rows of two sites are nearly the same, so they are kept once: every
 its site if no other site sent it.  A site's model leaves out the records that are marked with its number.
 What differs between the sites, namely fill values and levels, is applied to the rows within each
 pass, and all models are fitted in the same passes.
+
+A site's model is close to one fitted on all records.  So that one is fitted first, and the sites' models start from
+it: one pass gives the curvature of each there, and a few passes that only add up gradients lead to its own maximum.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from labelscope.roles import FeatureRoles
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHARED = -1  # in place of a site's number: several sites sent the record
+NO_SITE = -2  # a model that leaves out no site
+MAX_STEPS = 25  # from the common maximum to a site's own; usually it takes about five
 METRICS = ["tn", "fp", "fn", "tp", "acc", "sens", "spec", "roc_auc"]
 MODEL = "number int, fills array<double>, intercept double, slopes array<double>, level_weights array<map<double,double>>"
 
@@ -54,7 +59,7 @@ def values_elsewhere(records: DataFrame, roles: FeatureRoles, n_sites: int) -> d
 def training_rows(block, mask, rule):
     """The design and labels of one site's model, from rows with missing values and raw outcomes."""
     number, fills, outcome, quantitative, categorical = rule
-    rows = block.g != number
+    rows = slice(None) if number == NO_SITE else block.g != number
     raw = block.X[rows, 1:]
     filled = np.where(np.isnan(raw), fills, raw)
     known = np.where(np.isnan(block.y[rows]), outcome, block.y[rows])
@@ -62,6 +67,78 @@ def training_rows(block, mask, rule):
     return np.column_stack([np.ones(len(raw)), filled[:, quantitative], *indicators]), (known != 0).astype(float)
 
 
+def alike(rules: list[tuple]) -> list[tuple[tuple, list[int]]]:
+    """Rules that prepare rows in the same way: such a rule without a site, and the places of its kind in ``rules``."""
+    kinds: dict[str, tuple[tuple, list[int]]] = {}
+    for i, (_, fills, *rest) in enumerate(rules):
+        kinds.setdefault(repr((fills.tolist(), rest)), ((NO_SITE, fills, *rest), []))[1].append(i)
+    return list(kinds.values())
+
+
+def fit_sites(blocks: lr.DesignBlocks, masks: list[np.ndarray], rules: list[tuple]) -> list[np.ndarray | None]:
+    """The coefficients of every site's model, None where there is no finite maximum.
+
+    A model whose steps from the common maximum don't end, or whose columns are
+    collinear, is fitted from the beginning.
+    """
+    kinds = alike(rules)
+    # One common maximum for all sites that know the same levels, with the fill values that most of them have.
+    common: dict[str, tuple] = {}
+    for rule, places in sorted(kinds, key=lambda kind: -len(kind[1])):
+        common.setdefault(repr(rule[4]), (masks[places[0]], rule))
+    starts = dict(zip(common, lr.fit_newton(blocks, list(common.values()), view=training_rows)))
+    kinds = [(rule, places) for rule, places in kinds if starts[repr(rule[4])] is not None]
+    betas: dict[int, np.ndarray] = {i: starts[repr(rule[4])] for rule, places in kinds for i in places}
+    numbers = [rule[0] for rule in rules]
+
+    def curvatures(block):
+        out = []
+        for rule, places in kinds:
+            X, _ = training_rows(block, None, rule)
+            p = 1 / (1 + np.exp(-(X @ betas[places[0]])))
+            weighted = X * (p * (1 - p))[:, None]
+            whole = X.T @ weighted
+            for i in places:
+                own = np.flatnonzero(block.g == numbers[i])
+                out.append(whole - X[own].T @ weighted[own])
+        return out
+
+    found: dict[int, np.ndarray] = {}
+    if betas:
+        order = [i for _, places in kinds for i in places]
+        curved = dict(zip(order, blocks.pass_sums(curvatures)))
+        scales = {i: 1 / np.sqrt(np.maximum(np.diag(H), 1e-300)) for i, H in curved.items()}
+        active = {i for i, H in curved.items() if lr.directions(H, scales[i], 1e-9) == len(H)}
+        for _ in range(MAX_STEPS):
+            snap = [(rule, own, np.column_stack([betas[i] for i in own]))
+                    for rule, places in kinds if (own := [i for i in places if i in active])]
+            if not snap:
+                break
+
+            def gradients(block, snap=snap):
+                out = []
+                for rule, own, beta in snap:
+                    X, y = training_rows(block, None, rule)
+                    missed = y[:, None] - 1 / (1 + np.exp(-(X @ beta)))
+                    missed[block.g[:, None] == np.array([numbers[i] for i in own])] = 0
+                    out.append(X.T @ missed)
+                return out
+
+            for (_, own, _), slopes in zip(snap, blocks.pass_sums(gradients)):
+                for i, slope in zip(own, slopes.T):
+                    step = np.linalg.solve(curved[i] * np.outer(scales[i], scales[i]), slope * scales[i]) * scales[i]
+                    betas[i] = betas[i] + step
+                    size, largest = np.max(np.abs(step)), max(1.0, np.max(np.abs(betas[i])))
+                    if not np.isfinite(size) or largest > lr.SEPARATION_LIMIT:
+                        active.discard(i)
+                    elif size <= lr.TOL * largest:
+                        active.discard(i)
+                        found[i] = betas[i]
+    rest = [i for i in range(len(rules)) if i not in found]
+    found |= zip(rest, lr.fit_newton(blocks, [(masks[i], rules[i]) for i in rest], view=training_rows))
+    return [found[i] for i in range(len(rules))]
+
+
 def fit_elsewhere(records: DataFrame, roles: FeatureRoles, n_sites: int) -> list[tuple]:
     """A row of ``MODEL`` for every site whose model exists: the other sites have rows, and their likelihood a finite maximum."""
     place = {c: i for i, c in enumerate(roles.features)}
@@ -78,7 +155,7 @@ def fit_elsewhere(records: DataFrame, roles: FeatureRoles, n_sites: int) -> list
     blocks = lr.DesignBlocks(records, list(roles.features), roles.outcome, group="only")
     try:
         masks = [np.ones(1 + len(quantitative) + sum(len(levels) for _, levels in rule[4]), dtype=bool) for rule in rules]
-        betas = lr.fit_newton(blocks, list(zip(masks, rules)), view=training_rows)
+        betas = fit_sites(blocks, masks, rules)
     finally:
         blocks.close()
     models = []

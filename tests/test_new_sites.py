@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from labelscope.operators import logistic as lr
 from labelscope.plans import exams
-from labelscope.plans.new_sites import validate_exam_sites, validate_sites
+from labelscope.plans.new_sites import fit_sites, training_rows, validate_exam_sites, validate_sites
 from labelscope.roles import FeatureRoles
 from tests.oracle import duckdb_frame
 
@@ -83,3 +84,20 @@ def test_sites_without_a_model(spark):
     found = {r.place: r for r in validate_sites(spark.createDataFrame(apart, SCHEMA), ROLES, "place").collect()}
     assert found["a"].n_test == 6 and found["a"].acc is None and found["b"].acc is not None
     assert validate_sites(spark.createDataFrame([], SCHEMA), ROLES, "place").count() == 0
+
+
+def test_site_models_start_from_one_common_model(spark, monkeypatch):
+    rng = np.random.RandomState(7)  # made-up records of eight sites
+    rows = [(i % 8, float(x), float(x + rng.randn() > 0)) for i, x in enumerate(rng.randn(800))]
+    blocks = lr.DesignBlocks(spark.createDataFrame(rows, "only int, x double, num double"), ["x"], "num", group="only")
+    masks = [np.ones(2, dtype=bool)] * 8
+    rules = [(site, np.array([0.0]), 0.0, [0], []) for site in range(8)]
+    fit, fitted = lr.fit_newton, []
+    monkeypatch.setattr(lr, "fit_newton", lambda blocks, models, **options: fitted.append(len(models)) or fit(blocks, models, **options))
+    try:
+        found = fit_sites(blocks, masks, rules)
+        want = fit(blocks, list(zip(masks, rules)), view=training_rows)
+    finally:
+        blocks.close()
+    assert fitted == [1, 0]  # the common model, and no site's from the beginning
+    np.testing.assert_allclose(found, want, rtol=1e-8)
