@@ -33,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EXACT_BUCKETS, GRID_BUCKETS = 256, 1_024
 COUNTED_ROWS = 200_000  # rows or points that a task holds at a time, about
+MISSING = -1  # in place of the rank of a missing value
 
 
 def smaller_before(groups: np.ndarray, ranks: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -84,6 +85,21 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def coded(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of a column and each row's place among them."""
+    found = pa.array(column).dictionary_encode()
+    return found.dictionary.to_numpy(), found.indices.to_numpy().astype(np.int64)
+
+
+def cell_counts(cells: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers below ``n_cells`` in ``cells`` and how often each occurs; without a sort where there are few."""
+    if n_cells > 4 * len(cells):
+        return np.unique(cells, return_counts=True)
+    n = np.bincount(cells, minlength=n_cells)
+    found = np.flatnonzero(n)
+    return found, n[found]
+
+
 def joint_counts(ranked: DataFrame, width: int, incomplete: list[int], buckets: int | None) -> DataFrame:
     """(by, size, a, b, tie, x, y, w): how often two columns have ranks x and y.
 
@@ -94,27 +110,30 @@ def joint_counts(ranked: DataFrame, width: int, incomplete: list[int], buckets:
 
     def counted(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         by = rows["by"].combine_chunks().dictionary_encode(null_encoding="encode")
-        group, size = by.indices.to_numpy(), rows["size"].to_numpy()
-        ranks = np.column_stack([rows[f"c{i}"].fill_null(0).to_numpy() for i in range(width)])
-        coarse = ranks * buckets // (2 * size[:, None] + 1) if buckets else ranks
-        codes = [np.unique(coarse[:, i], return_inverse=True)[1] for i in range(width)]
-        exact = [np.unique(ranks[:, i], return_inverse=True)[1] for i in range(width)] if buckets else codes
-
-        def batch(a, b, tie, x, y, own_x, own_y):
-            known = np.flatnonzero((ranks[:, a] > 0) & (ranks[:, b] > 0))
-            key = (group[known] * (own_x.max(initial=0) + 1) + own_x[known]) * (own_y.max(initial=0) + 1) + own_y[known]
-            _, first, n = np.unique(key, return_index=True, return_counts=True)
-            first = known[first]
+        group, row_size = by.indices.to_numpy().astype(np.int64), rows["size"].to_numpy()
+        size = np.zeros(len(by.dictionary), np.int64)
+        size[group] = row_size
+        ranks = [rows[f"c{i}"].combine_chunks().fill_null(MISSING).to_numpy() for i in range(width)]
+        exact = [coded(r) for r in ranks]
+        coarse = [coded(np.where(r == MISSING, MISSING, r * buckets // (2 * row_size + 1))) for r in ranks] if buckets else exact
+
+        def batch(a, b, tie, own_x, own_y, known=slice(None)):
+            (xs, x), (ys, y) = own_x, own_y
+            cells, n = cell_counts((group[known] * len(xs) + x[known]) * len(ys) + y[known], len(size) * len(xs) * len(ys))
+            cells, at_y = np.divmod(cells, len(ys))
+            at_group, at_x = np.divmod(cells, len(xs))
+            full = np.flatnonzero((xs[at_x] != MISSING) & (ys[at_y] != MISSING))
+            at_group, at_x, at_y, n = (part[full] for part in (at_group, at_x, at_y, n))
             return pa.RecordBatch.from_pydict({
-                "by": by.dictionary.take(pa.array(group[first])), "size": size[first], "a": np.full(len(n), a, np.int32),
-                "b": np.full(len(n), b, np.int32), "tie": np.full(len(n), tie), "x": x[first], "y": y[first], "w": n.astype(np.int64)})
+                "by": by.dictionary.take(pa.array(at_group)), "size": size[at_group], "a": np.full(len(n), a, np.int32),
+                "b": np.full(len(n), b, np.int32), "tie": np.full(len(n), tie), "x": xs[at_x], "y": ys[at_y], "w": n.astype(np.int64)})
 
-        none = np.zeros(len(rows), np.int64)
+        none = np.zeros(1, np.int64), np.zeros(len(rows), np.int64)
         for a in range(width):
             for b in range(a + 1, width):
-                yield batch(a, b, False, coarse[:, a], coarse[:, b], codes[a], codes[b])
+                yield batch(a, b, False, coarse[a], coarse[b])
             for b in {a, *incomplete}:
-                yield batch(a, b, True, ranks[:, a], none, exact[a], none)
+                yield batch(a, b, True, exact[a], none, slice(None) if a == b else ranks[b] != MISSING)
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []

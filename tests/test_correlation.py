@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from labelscope.operators.correlation import kendall_matrix, kendall_matrix_approx, mask_correlations
-from labelscope.operators.kendall import kendall_table, pair_scores
+from labelscope.operators.kendall import cell_counts, kendall_table, pair_scores
 
 
 def _tau_b(x, y):
@@ -114,3 +114,10 @@ def test_mask(spark):
     got = {(r.feature_a, r.feature_b): r.corr
            for r in mask_correlations(df, ["y", "cp_1", "cp_4"], {"cp_1": "cp", "cp_4": "cp"}).collect()}
     assert got == {("y", "cp_1"): 0.0, ("cp_4", "cp_1"): 0.0, ("cp_1", "y"): 0.3, ("y", "y"): 0.0}
+
+
+def test_cells_are_counted_with_and_without_a_sort():
+    cells = np.array([7, 0, 7, 3, 7])
+    for n_cells in (8, 1_000):
+        found, n = cell_counts(cells, n_cells)
+        assert (found.tolist(), n.tolist()) == ([0, 3, 7], [1, 1, 3])
