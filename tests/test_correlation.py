@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from labelscope.operators.correlation import kendall_matrix, kendall_matrix_approx, mask_correlations
+from labelscope.operators import ranks
 from labelscope.operators.kendall import cell_counts, kendall_table, pair_scores
 
 
@@ -116,6 +117,19 @@ def test_mask(spark):
     assert got == {("y", "cp_1"): 0.0, ("cp_4", "cp_1"): 0.0, ("cp_1", "y"): 0.3, ("y", "y"): 0.0}
 
 
+def test_ranks_in_place_equal_joined_ranks(spark, monkeypatch):
+    rows = [("a", 1.0, 5.0), ("a", 1.0, None), ("a", 3.0, float("nan")), ("b", -0.0, 2.0), ("b", 0.0, 1.0),
+            (None, 7.0, 1.0), (None, None, 2.0), ("c", None, None)]  # made-up rows
+    df = spark.createDataFrame(rows, "place string, x double, y double")
+    found = []
+    for listed in (ranks.LISTED_VALUES, 5, 0):  # both columns in place, one, none
+        monkeypatch.setattr(ranks, "LISTED_VALUES", listed)
+        found.append(sorted(map(tuple, ranks.ranked_rows(df, ["x", "y"], "place").collect()), key=str))
+    assert found[0] == found[1] == found[2]
+    assert found[0] == sorted([("a", 3, 3, 2), ("a", 3, 3, None), ("a", 3, 6, None), ("b", 2, 3, 4), ("b", 2, 3, 2),
+                               (None, 2, 2, 2), (None, 2, None, 4)], key=str)
+
+
 def test_cells_are_counted_with_and_without_a_sort():
     cells = np.array([7, 0, 7, 3, 7])
     for n_cells in (8, 1_000):
