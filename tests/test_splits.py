@@ -57,3 +57,10 @@ def test_sizes_with_equal_rows_and_few_rows(spark):
 def test_rows_stay_where_they_are(spark):
     split = holdout_split(_cases(spark), "k", "y", 10, stratify=True)
     assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_keys_are_read_to_split(spark):
+    unread = F.raise_error(F.lit("this column isn't needed")).cast("double")
+    df = spark.range(500).select("id", (F.col("id") % 2).cast("int").alias("y"), unread.alias("x"))
+    found = holdout_split(df, "id", "y", 10).groupBy("dataset").count().collect()
+    assert {r["dataset"]: r["count"] for r in found} == {"test": 100, "train": 400}
