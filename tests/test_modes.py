@@ -8,6 +8,7 @@ import pytest
 
 from labelscope.operators import prepare
 from labelscope.operators.prepare import column_modes, counted_modes
+from labelscope.plans.exams import exam_preparation
 
 
 @pytest.mark.parametrize("partitions", [1, 9])
@@ -28,3 +29,8 @@ def test_equals_the_full_count(spark, partitions, monkeypatch):
     assert {tuple(r) for r in column_modes(frame, list(columns)).collect()} == want
     assert full == ["distinct", "rare", "none"]
     assert column_modes(frame.where("false"), list(columns)).collect() == []
+
+
+def test_distinct_records_are_read_by_column(spark, small):
+    distinct = exam_preparation(spark, small).deduplicated
+    assert distinct.select("age").inputFiles()  # files that are read by column
